@@ -107,7 +107,7 @@ def resample_spline(knots: DataFrame, interval: float | DataFrame = 1.0) -> Data
         per_curve = per_curve.withColumn("interval", F.lit(float(interval)))
     steps = F.when(
         (F.col("n_knots") >= 2) & (F.col("d") >= 0) & (F.col("interval") > 0),
-        F.floor(F.col("d") / F.col("interval") + F.lit(1e-9)),
+        F.floor(F.col("d") / F.col("interval")),
     ).otherwise(F.lit(0))
     grid = per_curve.select(
         "profile_id", "n_knots", "x_first", "y_first", "y_last", "d", "interval",

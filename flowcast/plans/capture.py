@@ -78,3 +78,86 @@ def capture_csv_archive(spark: SparkSession, root: str, out: str | None = None)
     if bad:
         raise RuntimeError(f"capture archive row counts differ for runs: {[r['run_id'] for r in bad]}")
     return back
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the queries above.
+# An address is inside 10.0.0.0/24 when it is a dotted quad of octets <= 255 starting 10.0.0.
+def _in_subnet_sql(addr: str) -> str:
+    return (
+        f"coalesce(regexp_full_match({addr}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')"
+        f" AND CAST(split_part({addr}, '.', 1) AS INTEGER) = 10"
+        f" AND CAST(split_part({addr}, '.', 2) AS INTEGER) = 0"
+        f" AND CAST(split_part({addr}, '.', 3) AS INTEGER) = 0"
+        f" AND CAST(split_part({addr}, '.', 4) AS INTEGER) <= 255, false)"
+    )
+
+
+SUBNET_FRAME_FILTER_SQL = f"""
+SELECT run_id, sniff_timestamp, protocols, length, ip.src AS src, ip.dst AS dst
+FROM frames
+WHERE ip IS NOT NULL AND ip.proto IS DISTINCT FROM 1
+  AND ({_in_subnet_sql('ip.src')} OR {_in_subnet_sql('ip.dst')})
+"""
+
+FRAME_PROJECTION_SQL = """
+SELECT run_id, sniff_timestamp, protocols, ip.src AS src_ip, ip.dst AS dst_ip,
+       CASE WHEN tcp IS NOT NULL THEN tcp.srcport WHEN udp IS NOT NULL THEN udp.srcport END AS src_port,
+       CASE WHEN tcp IS NOT NULL THEN tcp.dstport WHEN udp IS NOT NULL THEN udp.dstport END AS dst_port,
+       length
+FROM frames
+"""
+
+RUN_TIME_STAMPING_SQL = """
+SELECT f.run_id, f.sniff_timestamp,
+       least(greatest(CAST(f.sniff_timestamp - r.started_at AS DOUBLE), 0.0), r.duration) AS virtual_timestamp,
+       least(greatest(CAST(f.sniff_timestamp - r.started_at AS DOUBLE), 0.0), r.duration) + r.start_time_of_day AS time_of_day,
+       f.length
+FROM frames f JOIN runs r ON f.run_id = r.run_id
+"""
+
+CAPTURE_ETL_SQL = f"""
+WITH kept AS ({SUBNET_FRAME_FILTER_SQL.replace("ip.src AS src, ip.dst AS dst", "ip, tcp, udp")}),
+stamped AS (
+  SELECT k.*, least(greatest(CAST(k.sniff_timestamp - r.started_at AS DOUBLE), 0.0), r.duration) AS vt,
+         r.start_time_of_day
+  FROM kept k JOIN runs r ON k.run_id = r.run_id
+)
+SELECT run_id, vt AS virtual_timestamp, vt + start_time_of_day AS time_of_day, sniff_timestamp AS real_timestamp,
+       protocols, ip.src AS src_ip, ip.dst AS dst_ip,
+       CASE WHEN tcp IS NOT NULL THEN tcp.srcport WHEN udp IS NOT NULL THEN udp.srcport END AS src_port,
+       CASE WHEN tcp IS NOT NULL THEN tcp.dstport WHEN udp IS NOT NULL THEN udp.dstport END AS dst_port,
+       length
+FROM stamped
+"""
+
+_READABLE_TIME_SQL = r"""
+CASE WHEN regexp_full_match(trim(virtual_timestamp), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+      AND isfinite(TRY_CAST(trim(virtual_timestamp) AS DOUBLE))
+     THEN TRY_CAST(trim(virtual_timestamp) AS DOUBLE) END
+"""
+
+CAPTURE_INGEST_SQL = f"""
+SELECT * FROM (
+  SELECT run_id, {_READABLE_TIME_SQL} AS virtual_timestamp, time_of_day, real_timestamp, protocols,
+         src_ip, dst_ip, src_port, dst_port, length
+  FROM packet_log
+) WHERE virtual_timestamp IS NOT NULL
+"""
+
+CAPTURE_VALIDATION_REPORT_SQL = f"""
+WITH p AS (SELECT run_id, {_READABLE_TIME_SQL} AS t, length FROM packet_log),
+last AS (SELECT run_id, max(t) FILTER (WHERE t > 0) AS t_last FROM p GROUP BY run_id),
+counts AS (
+  SELECT p.run_id,
+         count(*) AS total_rows,
+         count(*) FILTER (WHERE t IS NULL) AS bad_time_rows,
+         count(*) FILTER (WHERE t <= 0) AS non_positive_rows,
+         count(*) FILTER (WHERE t > 0 AND t = last.t_last) AS last_time_rows,
+         count(*) FILTER (WHERE t > 0 AND t < last.t_last AND length IS NULL) AS null_length_rows
+  FROM p JOIN last ON p.run_id = last.run_id
+  GROUP BY p.run_id
+)
+SELECT run_id, total_rows, bad_time_rows, non_positive_rows, last_time_rows,
+       total_rows - bad_time_rows - non_positive_rows - last_time_rows AS kept_rows, null_length_rows
+FROM counts
+"""

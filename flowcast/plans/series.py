@@ -84,3 +84,100 @@ def sliding_windows(spark: SparkSession, root: str) -> DataFrame:
 def window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Samples per run and split."""
     return sliding_windows(spark, root).groupBy("run_id", "split").agg(F.count("*").alias("samples"))
+
+
+# Reference SQL (DuckDB, over the input tables as views) for the queries above.
+# A readable time is a plain, finite decimal after trimming spaces.
+CLEAN_PACKET_TIMES_SQL = r"""
+WITH parsed AS (
+  SELECT run_id,
+         CASE WHEN regexp_full_match(trim(virtual_timestamp), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(trim(virtual_timestamp) AS DOUBLE) END AS t,
+         length
+  FROM packet_log
+)
+SELECT run_id, t, length FROM parsed WHERE isfinite(t) AND t > 0
+"""
+
+TRIM_LAST_TIMESTAMP_SQL = f"""
+WITH cleaned AS ({CLEAN_PACKET_TIMES_SQL}),
+ext AS (SELECT run_id, max(t) AS t_last FROM cleaned GROUP BY run_id)
+SELECT c.run_id, c.t, c.length FROM cleaned c JOIN ext USING (run_id) WHERE c.t < ext.t_last
+"""
+
+DENSE_BYTES_PER_BIN_SQL = f"""
+WITH trimmed AS ({TRIM_LAST_TIMESTAMP_SQL}),
+us AS (SELECT run_id, CAST(round(t * 1000000) AS BIGINT) AS t_us, t, length FROM trimmed),
+ext AS (SELECT run_id, min(t_us) AS t0_us, max(t_us) AS t1_us, min(t) AS t0 FROM us GROUP BY run_id),
+grid AS (
+  SELECT run_id, t0, unnest(range(0, (t1_us - t0_us + 4999999) // 5000000)) AS bin_index
+  FROM ext WHERE t1_us > t0_us
+),
+sums AS (
+  SELECT us.run_id, (us.t_us - ext.t0_us) // 5000000 AS bin_index, CAST(sum(length) AS BIGINT) AS bytes
+  FROM us JOIN ext USING (run_id) GROUP BY ALL
+)
+SELECT g.run_id, CAST(g.bin_index AS BIGINT) AS bin_index, g.t0 + g.bin_index * 5.0 AS bin_start,
+       CAST(coalesce(s.bytes, 0) AS BIGINT) AS bytes
+FROM grid g LEFT JOIN sums s ON g.run_id = s.run_id AND g.bin_index = s.bin_index
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH bins AS ({DENSE_BYTES_PER_BIN_SQL})
+SELECT run_id, bin_index, bytes,
+       CASE WHEN bin_index < floor(count(*) OVER (PARTITION BY run_id) * 0.8) THEN 'train' ELSE 'test' END AS split
+FROM bins
+"""
+
+USABLE_SEGMENTS_SQL = f"""
+WITH s AS ({CHRONOLOGICAL_SPLIT_SQL})
+SELECT run_id, bin_index, bytes, split FROM (
+  SELECT *, count(*) OVER (PARTITION BY run_id, split) AS n FROM s
+) WHERE n > 30
+"""
+
+SCALER_FIT_SQL = f"""
+WITH u AS ({USABLE_SEGMENTS_SQL})
+SELECT CAST(min(bytes) AS DOUBLE) AS data_min, CAST(max(bytes) AS DOUBLE) AS data_max
+FROM u WHERE split = 'train'
+"""
+
+SCALED_BINS_SQL = f"""
+WITH u AS ({USABLE_SEGMENTS_SQL}), sc AS ({SCALER_FIT_SQL})
+SELECT run_id, bin_index, split, bytes,
+       (bytes - data_min) / CASE WHEN data_max = data_min THEN 1.0 ELSE data_max - data_min END AS scaled
+FROM u, sc
+"""
+
+SLIDING_WINDOWS_SQL = f"""
+WITH s AS ({SCALED_BINS_SQL}),
+w AS (
+  SELECT run_id, split, bin_index, scaled AS y,
+         list(scaled) OVER (PARTITION BY run_id, split ORDER BY bin_index
+                            ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS x
+  FROM s
+)
+SELECT run_id, split, bin_index, x, y FROM w WHERE len(x) = 30
+"""
+
+WINDOW_COUNTS_SQL = f"""
+WITH w AS ({SLIDING_WINDOWS_SQL})
+SELECT run_id, split, count(*) AS samples FROM w GROUP BY run_id, split
+"""
+
+TRAFFIC_OVERVIEW_SQL = r"""
+WITH parsed AS (
+  SELECT run_id,
+         CASE WHEN regexp_full_match(trim(virtual_timestamp), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(trim(virtual_timestamp) AS DOUBLE) END AS t,
+         length
+  FROM packet_log
+),
+sums AS (
+  SELECT run_id, floor(t / 1.0) * 1.0 AS bin_start, CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes
+  FROM parsed WHERE isfinite(t) GROUP BY ALL
+)
+SELECT run_id, bin_start, bytes FROM (
+  SELECT *, max(bin_start) OVER (PARTITION BY run_id) AS last_bin FROM sums
+) WHERE bin_start < last_bin
+"""
