@@ -12,24 +12,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def resolve_ports(packet_in: DataFrame) -> DataFrame:
+# Sequence numbers per block in port resolution. A window partition holds one
+# (switch, MAC, block), so a hot MAC is cut into bounded pieces.
+BLOCK_SEQ = 1 << 20
+
+
+def resolve_ports(packet_in: DataFrame, block_seq: int = BLOCK_SEQ) -> DataFrame:
     """Each message with the port its destination resolves to, or ``flooded`` when unknown.
 
-    The window runs per ``(dpid, mac)``, so a hot switch spreads over its MACs;
-    a very hot MAC is one ordered stream, which is what the lookup needs.
+    A segmented scan: within each ``(dpid, mac, seq block)`` a running
+    ``last(port, ignorenulls)`` finds the latest learn at or before each probe;
+    a probe with no learn earlier in its block takes the last port learned in
+    an earlier block, from a per-block summary one row per block. No window
+    partition exceeds ``2 * block_seq`` rows, however skewed the MACs are, and
+    probe rows carry the message columns so nothing is joined back.
     """
     events = packet_in.select("seq", "dpid", "src", "dst", "in_port")
-    learn = events.select("dpid", F.col("src").alias("mac"), "seq", F.lit(0).alias("kind"), F.col("in_port").alias("port"))
-    probe = events.select("dpid", F.col("dst").alias("mac"), "seq", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("port"))
-    w = Window.partitionBy("dpid", "mac").orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    resolved = (
-        learn.unionByName(probe)
-        .withColumn("out_port", F.last("port", ignorenulls=True).over(w))
-        .filter(F.col("kind") == 1)
-        .select("seq", "out_port")
+    block = F.floor(F.col("seq") / F.lit(int(block_seq))).cast("long")
+    no_long, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
+    learn = events.select(
+        "dpid", F.col("src").alias("mac"), "seq", F.lit(0).alias("kind"), F.col("in_port").alias("port"),
+        no_text.alias("m_src"), no_text.alias("m_dst"), no_long.alias("m_in_port"),
+    )
+    probe = events.select(
+        "dpid", F.col("dst").alias("mac"), "seq", F.lit(1).alias("kind"), no_long.alias("port"),
+        F.col("src").alias("m_src"), F.col("dst").alias("m_dst"), F.col("in_port").alias("m_in_port"),
+    )
+    marks = learn.unionByName(probe).withColumn("block", block)
+    running = Window.partitionBy("dpid", "mac", "block").orderBy("seq", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    marks = marks.withColumn("in_block", F.last("port", ignorenulls=True).over(running))
+    summary = marks.groupBy("dpid", "mac", "block").agg(
+        F.max_by("port", F.when(F.col("kind") == 0, F.col("seq"))).alias("block_port")
+    )
+    earlier = Window.partitionBy("dpid", "mac").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select("dpid", "mac", "block", F.last("block_port", ignorenulls=True).over(earlier).alias("carried"))
+    probes = marks.filter(F.col("kind") == 1).join(carried, ["dpid", "mac", "block"], "left")
+    out_port = F.coalesce(F.col("in_block"), F.col("carried"))
+    return probes.select(
+        "seq", "dpid", F.col("m_src").alias("src"), F.col("m_dst").alias("dst"), F.col("m_in_port").alias("in_port"),
+        out_port.alias("out_port"), out_port.isNull().alias("flooded"),
     )
-    out = events.join(resolved, "seq")
-    return out.select("seq", "dpid", "src", "dst", "in_port", "out_port", F.col("out_port").isNull().alias("flooded"))
 
 
 def address_table(packet_in: DataFrame) -> DataFrame:
