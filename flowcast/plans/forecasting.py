@@ -158,3 +158,137 @@ def live_forecast_replay(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_key(params: dict) -> str:
     return hashlib.sha1(json.dumps(params, sort_keys=True).encode()).hexdigest()[:12]
+
+
+# Reference SQL (DuckDB, over the input tables as views). The forecaster runs as a
+# recursive query over the 30 window steps: z = W_ih x + b_ih + W_hh h + b_hh in gate
+# blocks i, f, g, o of 50 rows; c = sig(f) c + sig(i) tanh(g); h = sig(o) tanh(c).
+def _lstm_scores_sql(
+    windows_sql: str, steps: int = WINDOW_SIZE, hidden: int = 50, carry: tuple[str, ...] = ("run_id", "split", "bin_index", "y")
+) -> str:
+    four = 4 * hidden
+    cols = ", ".join(carry)
+    sig = "(1.0 / (1.0 + exp(-({})))) "
+    return f"""
+WITH RECURSIVE
+wts AS (
+  SELECT
+    (SELECT "values" FROM forecaster_weights WHERE name = 'lstm.weight_ih_l0') AS wih,
+    (SELECT list_transform(range({four}), lambda r: "values"[r * {hidden} + 1 : (r + 1) * {hidden}])
+       FROM forecaster_weights WHERE name = 'lstm.weight_hh_l0') AS whh,
+    (SELECT list_transform(range({four}), lambda r: a."values"[r + 1] + b."values"[r + 1])
+       FROM forecaster_weights a, forecaster_weights b
+       WHERE a.name = 'lstm.bias_ih_l0' AND b.name = 'lstm.bias_hh_l0') AS bias,
+    (SELECT "values" FROM forecaster_weights WHERE name = 'fc.weight') AS wout,
+    (SELECT "values"[1] FROM forecaster_weights WHERE name = 'fc.bias') AS bout
+),
+win AS ({windows_sql}),
+run({cols}, x, k, h, c) AS (
+  SELECT {cols}, x, 0,
+         list_transform(range({hidden}), lambda j: 0.0::DOUBLE), list_transform(range({hidden}), lambda j: 0.0::DOUBLE)
+  FROM win
+  UNION ALL
+  SELECT {cols}, x, k + 1,
+         list_transform(range({hidden}), lambda j: {sig.format('z[3 * ' + str(hidden) + ' + j + 1]')} * tanh(nc[j + 1])),
+         nc
+  FROM (
+    SELECT *, list_transform(range({hidden}), lambda j:
+                {sig.format('z[' + str(hidden) + ' + j + 1]')} * c[j + 1]
+                + {sig.format('z[j + 1]')} * tanh(z[2 * {hidden} + j + 1])) AS nc
+    FROM (
+      SELECT s.*, list_transform(range({four}), lambda r:
+                    wts.wih[r + 1] * s.x[s.k + 1] + wts.bias[r + 1] + list_dot_product(wts.whh[r + 1], s.h)) AS z
+      FROM run s, wts WHERE s.k < {steps}
+    )
+  )
+)
+SELECT {cols}, list_dot_product(h, wts.wout) + wts.bout AS y_hat
+FROM run, wts WHERE k = {steps}
+"""
+
+
+def _scaler_sql() -> str:
+    from flowcast.plans.series import SCALER_FIT_SQL
+
+    return SCALER_FIT_SQL
+
+
+def _forecast_sqls():
+    from flowcast.plans.series import SLIDING_WINDOWS_SQL
+
+    scoring_sql = _lstm_scores_sql(SLIDING_WINDOWS_SQL)
+    backtest_sql = f"""
+WITH s AS ({scoring_sql}), sc AS ({_scaler_sql()}),
+r AS (SELECT CASE WHEN data_max = data_min THEN 1.0 ELSE data_max - data_min END AS rng, data_min FROM sc)
+SELECT run_id, bin_index, y, y_hat, y * rng + data_min AS actual, y_hat * rng + data_min AS predicted
+FROM s, r WHERE split = 'test'
+"""
+    return scoring_sql, backtest_sql
+
+
+def _measures_sql(a: str, p: str, suffix: str = "") -> str:
+    return f"""
+avg(({a} - {p}) * ({a} - {p})) AS mse{suffix},
+sqrt(avg(({a} - {p}) * ({a} - {p}))) AS rmse{suffix},
+avg(abs({a} - {p})) AS mae{suffix},
+CASE WHEN count(*) < 2 THEN NULL
+     WHEN var_pop({a}) = 0 THEN CASE WHEN avg(({a} - {p}) * ({a} - {p})) = 0 THEN 1.0 ELSE 0.0 END
+     ELSE 1 - avg(({a} - {p}) * ({a} - {p})) / var_pop({a}) END AS r2{suffix}"""
+
+
+FORECAST_SCORING_SQL, FORECAST_BACKTEST_SQL = _forecast_sqls()
+
+DATASET_SPLIT_LOSS_SQL = f"""
+SELECT split, count(*) AS samples, avg((y_hat - y) * (y_hat - y)) AS mse
+FROM ({FORECAST_SCORING_SQL}) GROUP BY split
+"""
+
+FORECAST_EVALUATION_SQL = f"""
+SELECT count(*) AS n, {_measures_sql('y', 'y_hat', '_scaled')}, {_measures_sql('actual', 'predicted')},
+       100 * avg(abs(actual - predicted) / (abs(actual) + 1e-8)) AS mape,
+       count(*) FILTER (WHERE actual = 0) AS zero_actuals
+FROM ({FORECAST_BACKTEST_SQL})
+"""
+
+FORECAST_METRICS_PER_RUN_SQL = f"""
+SELECT run_id, count(*) AS n, {_measures_sql('actual', 'predicted')},
+       100 * avg(abs(actual - predicted) / (abs(actual) + 1e-8)) AS mape,
+       count(*) FILTER (WHERE actual = 0) AS zero_actuals
+FROM ({FORECAST_BACKTEST_SQL}) GROUP BY run_id
+"""
+
+RESIDUAL_SUMMARY_SQL = f"""
+WITH b AS ({FORECAST_BACKTEST_SQL}),
+l AS (
+  SELECT 'residual' AS series, actual - predicted AS v FROM b
+  UNION ALL SELECT 'actual', actual FROM b
+  UNION ALL SELECT 'predicted', predicted FROM b
+)
+SELECT series, avg(v) AS mean, stddev_pop(v) AS std, min(v) AS min, max(v) AS max FROM l GROUP BY series
+"""
+
+
+def _live_replay_sql() -> str:
+    from flowcast.plans.streams import STREAM_BINS_SQL
+
+    histories = f"""
+WITH b AS ({STREAM_BINS_SQL}), sc AS ({_scaler_sql()}),
+r AS (SELECT CASE WHEN data_max = data_min THEN 1.0 ELSE data_max - data_min END AS rng, data_min FROM sc),
+s AS (SELECT b.*, (bytes - data_min) / rng AS scaled FROM b, r),
+l AS (
+  SELECT *, list(scaled) OVER (PARTITION BY run_id ORDER BY bin_start ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS recent
+  FROM s
+)
+SELECT run_id, bin_start, bytes, target_bin,
+       list_concat(list_transform(range(30 - len(recent)), lambda j: 0.0::DOUBLE), recent) AS x
+FROM l
+"""
+    scored = _lstm_scores_sql(histories, carry=("run_id", "bin_start", "bytes", "target_bin"))
+    return f"""
+WITH f AS ({scored}), sc AS ({_scaler_sql()}),
+r AS (SELECT CASE WHEN data_max = data_min THEN 1.0 ELSE data_max - data_min END AS rng, data_min FROM sc)
+SELECT run_id, bin_start, bytes, target_bin, y_hat * rng + data_min AS predicted FROM f, r
+"""
+
+
+LIVE_FORECAST_REPLAY_SQL = _live_replay_sql()
