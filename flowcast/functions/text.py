@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-# No exponent, no "nan"/"inf" spellings.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal number: optional sign, digits with an optional fraction, or a bare
+# fraction; no exponent and no "nan"/"inf" spellings. At most 308 integer digits after
+# leading zeros, so every match is a finite double.
+PLAIN_DECIMAL = r"^[+-]?0*([0-9]{1,308}(\.[0-9]*)?|\.[0-9]+)$"
 
 # A URL scheme: letters, then "://", in any case.
 URL_SCHEME = r"^[A-Za-z]+://"
@@ -17,11 +18,11 @@ def parse_decimal(col: Column | str) -> Column:
     """Text to double when it is a plain, finite decimal number after trimming spaces; else null.
 
     Spark's own cast accepts ``NaN``, ``Infinity`` and exponents, so the text is
-    checked against a pattern first.
+    checked against a pattern first; the pattern admits only finite values, so
+    the regular expression runs once per row.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def fixed_decimals(col: Column | str, digits: int) -> Column:

@@ -33,8 +33,10 @@ def clean_timestamps(
     """Rows with a readable, finite time (and ``> 0`` when ``positive_only``), as ``keys, t, length``."""
     keys = keys or ["run_id"]
     tcol = F.col(time_col)
-    t = parse_decimal(tcol) if dict(packets.dtypes)[time_col] == "string" else tcol.cast("double")
-    t = F.when(~F.isnan(t) & (F.abs(t) < F.lit(float("inf"))), t)
+    if dict(packets.dtypes)[time_col] == "string":
+        t = parse_decimal(tcol)
+    else:
+        t = F.when(~F.isnan(tcol) & (F.abs(tcol) < F.lit(float("inf"))), tcol.cast("double"))
     out = packets.select(*keys, t.alias("t"), F.col("length").cast("long").alias("length"))
     cond = F.col("t").isNotNull()
     if positive_only:
