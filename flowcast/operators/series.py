@@ -42,6 +42,12 @@ def dense_bins(
     ``ceil(S / bin_size)`` bins, so rows exactly on the last edge fall in no bin
     unless ``keep_right_edge``. Times are compared in whole microseconds.
     Returns ``keys, bin_index, bin_start, bytes`` (plus ``n_bins`` when ``with_count``).
+
+    The raw rows are read twice: once for the per-key extents (a partial
+    aggregation, broadcast back when small) and once to sum them into non-empty
+    bins. Silent bins are then filled without a join: each non-empty bin emits
+    itself and the empty bins up to the next non-empty one, found with ``lead``
+    over the key's bins.
     """
     keys = keys or ["run_id"]
     width = int(round(bin_size * MICROS))
@@ -53,45 +59,34 @@ def dense_bins(
         joined = joined.filter(F.col(time_col) < F.col("t_last"))
     t_us = _micros(F.col(time_col))
     t0_us = _micros(F.col("t_first"))
-    binned = joined.select(
-        *keys,
-        "t_first",
-        F.floor((t_us - t0_us) / F.lit(width)).cast("long").alias("bin_index"),
-        t_us.alias("t_us"),
-        F.col(value_col).cast("long").alias("v"),
-    )
-    sums = binned.groupBy(*keys, "bin_index").agg(
-        F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("bytes"),
-        F.max("t_us").alias("t_max_us"),
+    sums = joined.groupBy(*keys, F.floor((t_us - t0_us) / F.lit(width)).cast("long").alias("bin_index")).agg(
+        F.coalesce(F.sum(F.col(value_col).cast("long")), F.lit(0)).cast("long").alias("bytes"),
+        F.max(t_us).alias("t_max_us"),
         F.first("t_first").alias("t_first"),
     )
-    span_us = F.max("t_max_us") - _micros(F.first("t_first"))
+    per_key = Window.partitionBy(*keys)
+    span_us = F.max("t_max_us").over(per_key) - _micros(F.col("t_first"))
     if keep_right_edge:
         n_bins = F.floor(span_us / F.lit(width)) + 1
     else:
         n_bins = F.floor((span_us + F.lit(width - 1)) / F.lit(width))
-    per_key = sums.groupBy(*keys).agg(
-        n_bins.cast("long").alias("n_bins"),
-        F.first("t_first").alias("t_first"),
-        (F.max("t_max_us") - _micros(F.first("t_first"))).alias("span_us"),
-    )
-    per_key = per_key.filter((F.col("span_us") > 0) & (F.col("n_bins") > 0))
-    grid = per_key.select(
-        *keys,
-        "n_bins",
-        "t_first",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_bins") - 1)).alias("bin_index"),
+    nxt = F.lead("bin_index").over(per_key.orderBy("bin_index"))
+    spans = sums.select(
+        *keys, "bin_index", "bytes", "t_first", n_bins.cast("long").alias("n_bins"), span_us.alias("span_us"), nxt.alias("_next")
+    ).filter((F.col("span_us") > 0) & (F.col("bin_index") < F.col("n_bins")))
+    last = F.least(F.coalesce(F.col("_next"), F.col("n_bins")), F.col("n_bins")) - 1
+    filled = spans.select(
+        *keys, "bytes", "t_first", "n_bins", "bin_index", F.explode(F.sequence(F.col("bin_index"), last)).alias("_i")
     )
-    dense = grid.join(sums.select(*keys, "bin_index", "bytes"), [*keys, "bin_index"], "left")
     cols = [
         *keys,
-        "bin_index",
-        (F.col("t_first") + F.col("bin_index") * F.lit(float(bin_size))).alias("bin_start"),
-        F.coalesce(F.col("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.col("_i").alias("bin_index"),
+        (F.col("t_first") + F.col("_i") * F.lit(float(bin_size))).alias("bin_start"),
+        F.when(F.col("_i") == F.col("bin_index"), F.col("bytes")).otherwise(F.lit(0)).cast("long").alias("bytes"),
     ]
     if with_count:
         cols.append("n_bins")
-    return dense.select(*cols)
+    return filled.select(*cols)
 
 
 def bin_dense(
