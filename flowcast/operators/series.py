@@ -190,6 +190,24 @@ def minmax_scale(
     return joined.withColumn(out, value).drop("data_min", "data_max")
 
 
+def fit_and_scale(segments: DataFrame, value_col: str = "bytes", out: str = "scaled") -> tuple[DataFrame, DataFrame]:
+    """Fit the scaler on ``segments`` and scale them, computing the segments once.
+
+    The segments (bins, far fewer than raw rows) are checkpointed to the shared
+    checkpoint folder, so the scaler fit and every later use read the same
+    stored bins instead of binning the raw rows again. The scaler is one row,
+    fetched to the driver and applied as two literals. Returns
+    ``(scaled, scaler)``.
+    """
+    stored = segments.checkpoint(eager=True)
+    row = fit_scaler(stored, value_col).first()
+    lo, hi = float(row["data_min"]), float(row["data_max"])
+    scaler = stored.sparkSession.createDataFrame([(lo, hi)], "data_min double, data_max double")
+    span = F.lit(hi - lo if hi != lo else 1.0)
+    scaled = stored.withColumn(out, (F.col(value_col).cast("double") - F.lit(lo)) / span)
+    return scaled, scaler
+
+
 def sliding_windows(
     scaled: DataFrame,
     window_size: int,
@@ -236,7 +254,6 @@ def prepare_dataset(
     keys = keys or ["run_id"]
     bins = dense_bins(cleaned, bin_size, keys, trim_last=True, with_count=True)
     segments = drop_short_segments(split_chronological(bins, train_fraction, keys), window_size, keys)
-    scaler = fit_scaler(segments)
-    scaled = minmax_scale(segments, scaler, "bytes", "scaled")
+    scaled, scaler = fit_and_scale(segments)
     windows = sliding_windows(scaled, window_size, keys)
     return windows, scaler

@@ -74,10 +74,10 @@ def dataset_split_loss(spark: SparkSession, root: str) -> DataFrame:
     return scoring.dataset_loss(scoring.predict(windows, _model(spark, root)))
 
 
-def _backtest(spark: SparkSession, root: str) -> DataFrame:
+def _backtest(spark: SparkSession, root: str, ordered: bool = True) -> DataFrame:
     windows, scaler = _windows(spark, root)
     test = windows.filter(F.col("split") == series.TEST)
-    return metrics.backtest(scoring.predict(test, _model(spark, root)), scaler)
+    return metrics.backtest(scoring.predict(test, _model(spark, root)), scaler, ordered=ordered)
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -87,17 +87,17 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Test-set error in scaled units and in bytes, one row."""
-    return metrics.forecast_metrics(_backtest(spark, root))
+    return metrics.forecast_metrics(_backtest(spark, root, ordered=False))
 
 
 def forecast_metrics_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Test-set error measures per run."""
-    return metrics.forecast_metrics(_backtest(spark, root), by=["run_id"], scaled=False)
+    return metrics.forecast_metrics(_backtest(spark, root, ordered=False), by=["run_id"], scaled=False)
 
 
 def residual_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean, spread and range of residuals, actuals and predictions on the test set."""
-    return metrics.residual_summary(_backtest(spark, root))
+    return metrics.residual_summary(_backtest(spark, root, ordered=False))
 
 
 def train_forecaster(
@@ -126,7 +126,7 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     model_dir, _ = train_forecaster(spark, folder)
     params = training.load_model(spark, model_dir)
     test = store.load_windows(spark, folder, series.TEST)
-    bt = metrics.backtest(scoring.predict(test, params), store.load_scaler(spark, folder))
+    bt = metrics.backtest(scoring.predict(test, params), store.load_scaler(spark, folder), ordered=False)
     return metrics.forecast_metrics(bt, scaled=False).select("n", "mse", "rmse", "mae", "r2", "mape")
 
 

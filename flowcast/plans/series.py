@@ -67,8 +67,8 @@ def scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, root: str) -> DataFrame:
-    segments = _segments(spark, root)
-    return series.minmax_scale(segments, series.fit_scaler(segments), "bytes", "scaled")
+    scaled, _ = series.fit_and_scale(_segments(spark, root))
+    return scaled
 
 
 def scaled_bins(spark: SparkSession, root: str) -> DataFrame:
