@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a bare
-# fraction; no exponent and no "nan"/"inf" spellings. At most 308 integer digits after
-# leading zeros, so every match is a finite double.
-PLAIN_DECIMAL = r"^[+-]?0*([0-9]{1,308}(\.[0-9]*)?|\.[0-9]+)$"
+# The characters a plain decimal number may use: digits, a sign and a decimal point.
+# Text made only of these that also casts to a double has the shape
+# [+-]?(digits[.digits] | .digits): no exponent, no "nan"/"inf" spellings.
+DECIMAL_CHARS = "0123456789+-."
 
 # A URL scheme: letters, then "://", in any case.
 URL_SCHEME = r"^[A-Za-z]+://"
@@ -17,12 +17,15 @@ URL_SCHEME = r"^[A-Za-z]+://"
 def parse_decimal(col: Column | str) -> Column:
     """Text to double when it is a plain, finite decimal number after trimming spaces; else null.
 
-    Spark's own cast accepts ``NaN``, ``Infinity`` and exponents, so the text is
-    checked against a pattern first; the pattern admits only finite values, so
-    the regular expression runs once per row.
+    Spark's own cast also accepts ``NaN``, ``Infinity`` and exponents, so the
+    trimmed text must consist of digits, sign and point only; the cast then
+    rejects misplaced signs and points. A character check instead of a regular
+    expression keeps this cheap on every raw row.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    value = text.try_cast("double")
+    plain = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    return F.when(plain & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def fixed_decimals(col: Column | str, digits: int) -> Column:

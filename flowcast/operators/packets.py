@@ -98,3 +98,12 @@ def capture_packets(frames: DataFrame, runs: DataFrame, cidr: str = DEFAULT_SUBN
         *port_columns(),
         "length",
     )
+
+
+def per_run_layout(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows grouped by run before a ``partitionBy(run)`` write, so each run gets a few large files.
+
+    A rebalance shuffle on the run: adaptive execution merges small runs and
+    splits a run too large for one task, so a hot run never lands on one writer.
+    """
+    return rows.hint("rebalance", *(keys or ["run_id"]))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowcast.operators.cleaning import time_extents
 from flowcast.operators.joins import bounded_broadcast
+from flowcast.session import work_dir
 
 MICROS = 1_000_000
 TRAIN, TEST = "train", "test"
@@ -193,16 +194,19 @@ def minmax_scale(
 def fit_and_scale(segments: DataFrame, value_col: str = "bytes", out: str = "scaled") -> tuple[DataFrame, DataFrame]:
     """Fit the scaler on ``segments`` and scale them, computing the segments once.
 
-    The segments (bins, far fewer than raw rows) are checkpointed to the shared
-    checkpoint folder, so the scaler fit and every later use read the same
-    stored bins instead of binning the raw rows again. The scaler is one row,
-    fetched to the driver and applied as two literals. Returns
-    ``(scaled, scaler)``.
+    The segments (bins, far fewer than raw rows) are written once as a table
+    under the shared checkpoint folder, so the scaler fit and every later use
+    read the same stored bins instead of binning the raw rows again, and a lost
+    executor costs a re-read, not a re-bin. The scaler is one row, fetched to
+    the driver and applied as two literals. Returns ``(scaled, scaler)``.
     """
-    stored = segments.checkpoint(eager=True)
+    spark = segments.sparkSession
+    folder = work_dir(spark, "segments")
+    segments.write.parquet(folder)
+    stored = spark.read.schema(segments.schema).parquet(folder)
     row = fit_scaler(stored, value_col).first()
     lo, hi = float(row["data_min"]), float(row["data_max"])
-    scaler = stored.sparkSession.createDataFrame([(lo, hi)], "data_min double, data_max double")
+    scaler = spark.createDataFrame([(lo, hi)], "data_min double, data_max double")
     span = F.lit(hi - lo if hi != lo else 1.0)
     scaled = stored.withColumn(out, (F.col(value_col).cast("double") - F.lit(lo)) / span)
     return scaled, scaler

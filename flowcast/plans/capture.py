@@ -39,7 +39,7 @@ def capture_etl(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     out = out or work_dir(spark, "capture")
     rows = capture_packets(spark, root)
-    rows.write.partitionBy("run_id").parquet(f"{out}/packets")
+    packets.per_run_layout(rows).write.partitionBy("run_id").parquet(f"{out}/packets")
     table = spark.read.schema(PACKETS).parquet(f"{out}/packets")
     captures.write_captures(table, f"{out}/archive")
     return table.select(*PACKETS.fieldNames())

@@ -135,7 +135,7 @@ def capture_to_dataset(spark: SparkSession, root: str) -> DataFrame:
     table = work_dir(spark, "packets")
     frames = read_table(spark, root, "frames")
     runs = read_table(spark, root, "runs")
-    packets.capture_packets(frames, runs).write.partitionBy("run_id").parquet(table)
+    packets.per_run_layout(packets.capture_packets(frames, runs)).write.partitionBy("run_id").parquet(table)
     from flowcast.schemas import PACKETS
 
     written = spark.read.schema(PACKETS).parquet(table)

@@ -177,3 +177,29 @@ def test_unreadable_times(spark):
     got = [r[0] for r in df.select(parse_decimal("v")).collect()]
     expected = [1.5, 2.0, -0.5, None, None, None, None, None, None, None, None, None, 0.5]
     assert got == expected and not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_decimal_text_matches_a_brute_force_reader(spark):
+    import re
+
+    from flowcast.functions import parse_decimal
+
+    texts = [
+        "1", " 2.5 ", "+.5", "-3.", ".", "", "  ", "NaN", "Infinity", "1E5", "1.2.3", "--1", "+-1", "1-2", "1+",
+        "0x10", "1d", "1f", "007", "-0", "1\t", "\t1", "1 2", "9" * 400, "1" + "0" * 308, "0." + "9" * 400,
+        None, "12abc", "+", "-", "-.", ".5.", "5..",
+    ]
+    plain = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+
+    def brute(text):
+        if text is None:
+            return None
+        t = text.strip(" ")
+        if not plain.fullmatch(t):
+            return None
+        v = float(t)
+        return v if math.isfinite(v) else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(parse_decimal("v")).collect()]
+    assert got == [brute(t) for t in texts]
