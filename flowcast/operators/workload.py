@@ -209,6 +209,23 @@ def _numbered(df: DataFrame, part: list[str], order: list[str], name: str) -> Da
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1)
 
 
+def _numbered_targets(catalog: DataFrame, kind: str, name: str) -> tuple[DataFrame, int]:
+    """Targets of one kind numbered ``0..n-1`` in ``(catalog_id, target_index)`` order, and ``n``.
+
+    A target's number is its rank inside its catalog plus the sizes of the
+    catalogs before it. The running sum runs over one row per catalog, so the
+    targets themselves are never gathered into a single partition.
+    """
+    rows = catalog.filter(F.col("kind") == kind)
+    ranked = _numbered(rows, ["catalog_id"], ["target_index"], "_rank")
+    sizes = rows.groupBy("catalog_id").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("catalog_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bounded_broadcast(sizes.select("catalog_id", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    total = offsets.agg(F.sum("_n")).first()[0] or 0
+    numbered = ranked.join(offsets, "catalog_id").withColumn(name, F.col("_off") + F.col("_rank"))
+    return numbered.drop("_rank", "_n", "_off"), int(total)
+
+
 def _pick(u: Column, n: Column) -> Column:
     return F.least(F.floor(u * n), n - 1).cast("long")
 
@@ -233,10 +250,8 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
     numbered_servers = _numbered(host_rows.filter(F.col("is_server")), ["topology_id"], ["node"], "server_index")
     counts = host_rows.groupBy("topology_id").agg(F.count("*").alias("n_hosts"), F.count_if("is_server").alias("n_servers"))
     counts = counts.filter((F.col("n_hosts") > 0) & (F.col("n_servers") > 0))
-    sites = _numbered(catalog.filter(F.col("kind") == "http"), [], ["catalog_id", "target_index"], "site_index")
-    files = _numbered(catalog.filter(F.col("kind") == "ftp"), [], ["catalog_id", "target_index"], "file_index")
-    n_sites = sites.count()
-    n_files = files.count()
+    sites, n_sites = _numbered_targets(catalog, "http", "site_index")
+    files, n_files = _numbered_targets(catalog, "ftp", "file_index")
 
     topo = scenarios.select("scenario_id", "topology_id").join(bounded_broadcast(counts), "topology_id")
     s = slots.join(bounded_broadcast(topo), "scenario_id")
@@ -253,8 +268,10 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
         numbered_servers.select("topology_id", "server_index", F.col("node").alias("server"), F.col("ip").alias("server_ip"))
     )
     s = s.join(hosts_dim, ["topology_id", "host_index"]).join(servers_dim, ["topology_id", "server_index"])
-    s = s.join(F.broadcast(sites.select("site_index", "site", F.col("url").alias("site_url"))), "site_index", "left")
-    s = s.join(F.broadcast(files.select("file_index", "base_url", "file_path", F.col("url").alias("file_url"))), "file_index", "left")
+    s = s.join(bounded_broadcast(sites.select("site_index", "site", F.col("url").alias("site_url"))), "site_index", "left")
+    s = s.join(
+        bounded_broadcast(files.select("file_index", "base_url", "file_path", F.col("url").alias("file_url"))), "file_index", "left"
+    )
     k = F.col("kind")
     name = (
         F.when(k == LOCAL_HTTP, F.concat_ws("-", F.lit("local_http_request"), "host", "server"))
