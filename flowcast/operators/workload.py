@@ -167,14 +167,38 @@ def apportion(weights: DataFrame, totals: DataFrame) -> DataFrame:
     return adjusted.withColumn("count", (F.col("_c") + fix).cast("long")).drop("_c", "_diff", "_rank", "total_requests")
 
 
-def expand_counts(counts: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """One slot per counted request: ``start_time = step * time_step``, ``time_of_day`` = the step's phase."""
+# Slots expanded from one row by one task; a step's count is cut into chunks of this size.
+SLOTS_PER_CHUNK = 1 << 20
+
+
+def expand_counts(counts: DataFrame, scenarios: DataFrame, chunk: int = SLOTS_PER_CHUNK) -> DataFrame:
+    """One slot per counted request: ``start_time = step * time_step``, ``time_of_day`` = the step's phase.
+
+    A step's count is cut into chunks of at most ``chunk`` slots and the chunk
+    rows are hashed over the shuffle partitions before they are expanded, so a
+    scenario or step holding most of the requests is expanded by many tasks
+    rather than by the one that holds its steps.
+    """
     s = scenarios.select("scenario_id", "time_step")
     rows = counts.filter(F.col("count") > 0).join(bounded_broadcast(s), "scenario_id")
-    return rows.select(
+    size = F.lit(int(chunk)).cast("long")
+    last_chunk = F.floor((F.col("count") - 1) / size).cast("long")
+    pieces = rows.select(
+        "scenario_id",
+        "step",
+        "count",
+        "time_step",
+        "phase",
+        F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("_chunk"),
+    )
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(parts, "scenario_id", "step", "_chunk")
+    first = F.col("_chunk") * size + 1
+    last = F.least(F.col("count"), (F.col("_chunk") + 1) * size)
+    return spread.select(
         "scenario_id",
         "step",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))).alias("slot"),
+        F.explode(F.sequence(first, last)).alias("slot"),
         (F.col("step") * F.col("time_step")).alias("start_time"),
         F.col("phase").alias("time_of_day"),
     )

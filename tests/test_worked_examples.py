@@ -203,3 +203,22 @@ def test_decimal_text_matches_a_brute_force_reader(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(parse_decimal("v")).collect()]
     assert got == [brute(t) for t in texts]
+
+
+def test_slot_expansion_in_chunks_matches_counting(spark):
+    from flowcast.operators.workload import expand_counts
+
+    counts = spark.createDataFrame(
+        [("a", 0, 10, 0.0), ("a", 1, 1, 0.5), ("a", 2, 0, 1.0), ("b", 0, 7, 0.25), ("b", 3, 3, 0.75)],
+        "scenario_id string, step long, count long, phase double",
+    )
+    scenarios = spark.createDataFrame([("a", 2.0), ("b", 0.5)], "scenario_id string, time_step double")
+    expected = sorted(
+        (sid, step, slot, step * ts, phase)
+        for sid, step, n, phase in counts.collect()
+        for ts in [dict(scenarios.collect())[sid]]
+        for slot in range(1, n + 1)
+    )
+    for chunk in (1, 3, 4, 100):
+        got = sorted(tuple(r) for r in expand_counts(counts, scenarios, chunk=chunk).collect())
+        assert got == expected
