@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+def counted_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` cached, and whether it has at most ``max_rows`` rows.
 
-    The count runs a job; the side is cached first so the join reuses it.
+    When it does, ``df`` and every filter or projection of it may be broadcast.
+    The count runs a job; the side is cached first so the joins reuse it.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return cached, True
     cached.unpersist()
-    return df
+    return df, False
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join."""
+    side, small = counted_side(df, max_rows)
+    return F.broadcast(side) if small else side

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import hashed_uniform, with_scheme
-from flowcast.operators.joins import bounded_broadcast
+from flowcast.operators.joins import bounded_broadcast, counted_side
 
 # Request mix: 70% local (half HTTP, half FTP), 30% remote (80% HTTP, 20% FTP).
 LOCAL_HTTP, LOCAL_FTP, REMOTE_HTTP, REMOTE_FTP = "local_http", "local_ftp", "remote_http", "remote_ftp"
@@ -270,14 +270,24 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
         .otherwise(F.lit(REMOTE_FTP))
     )
     host_rows = hosts.select("topology_id", "node", "ip", "is_server")
-    numbered_hosts = _numbered(host_rows, ["topology_id"], ["node"], "host_index")
-    numbered_servers = _numbered(host_rows.filter(F.col("is_server")), ["topology_id"], ["node"], "server_index")
-    counts = host_rows.groupBy("topology_id").agg(F.count("*").alias("n_hosts"), F.count_if("is_server").alias("n_servers"))
+    by_node = Window.partitionBy("topology_id").orderBy("node")
+    servers_by_node = Window.partitionBy("topology_id", "is_server").orderBy("node")
+    # One host table, numbered once and counted once; every dimension below is a
+    # slice of it, so its counted size bounds all their broadcasts.
+    numbered, small = counted_side(
+        host_rows.select(
+            "*",
+            (F.row_number().over(by_node) - 1).alias("host_index"),
+            F.when(F.col("is_server"), F.row_number().over(servers_by_node) - 1).alias("server_index"),
+        )
+    )
+    dim = F.broadcast if small else (lambda d: d)
+    counts = numbered.groupBy("topology_id").agg(F.count("*").alias("n_hosts"), F.count_if("is_server").alias("n_servers"))
     counts = counts.filter((F.col("n_hosts") > 0) & (F.col("n_servers") > 0))
     sites, n_sites = _numbered_targets(catalog, "http", "site_index")
     files, n_files = _numbered_targets(catalog, "ftp", "file_index")
 
-    topo = scenarios.select("scenario_id", "topology_id").join(bounded_broadcast(counts), "topology_id")
+    topo = scenarios.select("scenario_id", "topology_id").join(dim(counts), "topology_id")
     s = slots.join(bounded_broadcast(topo), "scenario_id")
     s = s.select(
         "*",
@@ -287,9 +297,11 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
         _pick(hashed_uniform(seed, "site", *key), F.lit(max(n_sites, 1))).alias("site_index"),
         _pick(hashed_uniform(seed, "file", *key), F.lit(max(n_files, 1))).alias("file_index"),
     )
-    hosts_dim = bounded_broadcast(numbered_hosts.select("topology_id", "host_index", F.col("node").alias("host")))
-    servers_dim = bounded_broadcast(
-        numbered_servers.select("topology_id", "server_index", F.col("node").alias("server"), F.col("ip").alias("server_ip"))
+    hosts_dim = dim(numbered.select("topology_id", "host_index", F.col("node").alias("host")))
+    servers_dim = dim(
+        numbered.filter(F.col("is_server")).select(
+            "topology_id", "server_index", F.col("node").alias("server"), F.col("ip").alias("server_ip")
+        )
     )
     s = s.join(hosts_dim, ["topology_id", "host_index"]).join(servers_dim, ["topology_id", "server_index"])
     s = s.join(bounded_broadcast(sites.select("site_index", "site", F.col("url").alias("site_url"))), "site_index", "left")
