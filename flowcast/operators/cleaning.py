@@ -59,34 +59,32 @@ def trim_last_timestamp(cleaned: DataFrame, keys: list[str] | None = None, time_
 def capture_validation_report(packet_log: DataFrame, time_col: str = "virtual_timestamp") -> DataFrame:
     """Per run, how training cleaning treats its rows: bad time, non-positive, at the last time, kept.
 
-    The count at the largest time comes from a second aggregation over
-    ``(run, time)`` groups, so no join back to the raw rows is needed and a hot
-    run spreads over many tasks in the first shuffle.
+    Each run's largest positive time comes from a partial aggregation (one row
+    per run per task in the shuffle) and is joined back, broadcast when its
+    counted size allows; every count is then one more partial aggregation. The
+    raw rows are read twice but never shuffled, so a hot run costs no more
+    than any other.
     """
     t = parse_decimal(time_col)
     rows = packet_log.select("run_id", t.alias("t"), F.col("length").isNull().alias("null_length"))
-    per_time = rows.groupBy("run_id", "t").agg(
-        F.count("*").alias("n"),
-        F.count_if("null_length").alias("n_null_length"),
-    )
     positive = F.col("t") > 0
-    per_run = per_time.groupBy("run_id").agg(
-        F.sum("n").alias("total_rows"),
-        F.sum(F.when(F.col("t").isNull(), F.col("n")).otherwise(0)).alias("bad_time_rows"),
-        F.sum(F.when(F.col("t") <= 0, F.col("n")).otherwise(0)).alias("non_positive_rows"),
-        F.max_by(F.col("n"), F.when(positive, F.col("t"))).alias("_n_last"),
-        F.max_by(F.col("n_null_length"), F.when(positive, F.col("t"))).alias("_null_last"),
-        F.sum(F.when(positive, F.col("n_null_length")).otherwise(0)).alias("_null_positive"),
-        F.max(F.when(positive, F.col("t"))).alias("_t_last"),
+    last = bounded_broadcast(rows.filter(positive).groupBy("run_id").agg(F.max("t").alias("t_last")))
+    at_last = F.coalesce(F.col("t") == F.col("t_last"), F.lit(False))
+    per_run = rows.join(last, "run_id", "left").groupBy("run_id").agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("t").isNull()).alias("bad_time_rows"),
+        F.count_if(F.col("t") <= 0).alias("non_positive_rows"),
+        F.count_if(at_last).alias("last_time_rows"),
+        F.count_if(positive & ~at_last & F.col("null_length")).alias("null_length_rows"),
     )
-    last = F.when(F.col("_t_last").isNotNull(), F.col("_n_last")).otherwise(0)
-    null_last = F.when(F.col("_t_last").isNotNull(), F.col("_null_last")).otherwise(0)
     return per_run.select(
         "run_id",
         F.col("total_rows").cast("long"),
         F.col("bad_time_rows").cast("long"),
         F.col("non_positive_rows").cast("long"),
-        last.cast("long").alias("last_time_rows"),
-        (F.col("total_rows") - F.col("bad_time_rows") - F.col("non_positive_rows") - last).cast("long").alias("kept_rows"),
-        (F.col("_null_positive") - null_last).cast("long").alias("null_length_rows"),
+        F.col("last_time_rows").cast("long"),
+        (F.col("total_rows") - F.col("bad_time_rows") - F.col("non_positive_rows") - F.col("last_time_rows"))
+        .cast("long")
+        .alias("kept_rows"),
+        F.col("null_length_rows").cast("long"),
     )
