@@ -222,3 +222,24 @@ def test_slot_expansion_in_chunks_matches_counting(spark):
     for chunk in (1, 3, 4, 100):
         got = sorted(tuple(r) for r in expand_counts(counts, scenarios, chunk=chunk).collect())
         assert got == expected
+
+
+def test_port_resolution_in_small_blocks_matches_a_replayed_switch(spark):
+    import random
+
+    rng = random.Random(7)
+    macs = ["A", "A", "A", "A", "B", "C", "D"]  # "A" is a hot address
+    rows, seq = [], 0
+    for _ in range(120):
+        seq += rng.choice([1, 1, 2, 5])  # gaps in the sequence
+        rows.append((seq, rng.choice([1, 2]), rng.choice(macs), rng.choice(macs), rng.randint(1, 4)))
+    rows.append((seq + 1, 1, "E", "E", 9))  # learns and resolves itself in one message
+    events = spark.createDataFrame(rows, "seq long, dpid long, src string, dst string, in_port long")
+
+    table, expected = {}, []
+    for s, dpid, src, dst, port in rows:
+        table[(dpid, src)] = port
+        expected.append((s, table.get((dpid, dst))))
+    for block in (1, 2, 3, 16, 1 << 20):
+        got = _rows(switches.resolve_ports(events, block_seq=block), "seq", "out_port")
+        assert got == sorted(expected), block
