@@ -243,3 +243,30 @@ def test_port_resolution_in_small_blocks_matches_a_replayed_switch(spark):
     for block in (1, 2, 3, 16, 1 << 20):
         got = _rows(switches.resolve_ports(events, block_seq=block), "seq", "out_port")
         assert got == sorted(expected), block
+
+
+def test_dense_bins_with_long_silences_match_a_brute_force_count(spark):
+    import random
+
+    rng = random.Random(11)
+    data = []
+    for run, n in (("hot", 300), ("quiet", 12), ("single", 1)):
+        t = 0.0
+        for _ in range(n):
+            t += rng.choice([0.0, 0.25, 1.0, 4.0, 23.0, 61.0])  # repeats, short gaps and long silences
+            data.append((run, f"{t + 1.0:.4f}", rng.choice([None, 40, 1500])))
+    df = spark.createDataFrame(data, PACKET_ROWS)
+    got = _rows(series.dense_bins(cleaning.clean_timestamps(df), 5.0), "run_id", "bin_index", "bytes")
+
+    expected = []
+    for run in ("hot", "quiet", "single"):
+        rows = [(float(t), n) for r, t, n in data if r == run]
+        first, last = min(t for t, _ in rows), max(t for t, _ in rows)
+        count = math.ceil(round((last - first) * 1e6) / 5e6)
+        sums = [0] * count
+        for t, n in rows:
+            i = math.floor(round((t - first) * 1e6) / 5e6)
+            if i < count:
+                sums[i] += n or 0
+        expected += [(run, i, v) for i, v in enumerate(sums)]
+    assert got == sorted(expected)
