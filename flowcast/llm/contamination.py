@@ -6,6 +6,9 @@
 3. Subtracting a word's place in the window from its positions turns postings into starts.
    Starts on which both words agree are candidates, and the text itself confirms them.
 
+Words are unnested by ``explode_outer``: the inner form would first split every text once
+more to leave out those without words, which the joins do anyway.
+
 Postings are keyed by document and position, never by word alone, so common words and
 passages spread over all tasks. Joins carry no hints: Spark broadcasts the benchmark's side
 if its stored size allows, and shuffles otherwise.
@@ -30,6 +33,11 @@ def letter_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
+def _folded_words(text: Column) -> Column:
+    """``letter_words`` with all letters in lower case: as many words, quicker to make, and equal where those are."""
+    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
+
+
 def _windows(items: DataFrame, size: int) -> DataFrame:
     """``(phrase, items)``: each different window of the benchmark, and the items that have it."""
     items = items.where(F.size("words") > 0)
@@ -40,8 +48,9 @@ def _windows(items: DataFrame, size: int) -> DataFrame:
 
 def _anchored(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     """Phrases with their two rarest words and where these stand; phrases with a word that no document has are gone."""
-    counts = docs.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    terms = phrases.select("phrase", "items", F.posexplode("phrase").alias("place", "word")).join(counts, "word")
+    terms = phrases.select("phrase", "items", F.posexplode(F.transform("phrase", F.lower)).alias("place", "word"))
+    tokens = docs.select(F.explode_outer("words").alias("word")).join(terms.select("word").distinct(), "word", "left_semi")
+    terms = terms.join(tokens.groupBy("word").agg(F.count("*").alias("n")), "word")
     rare = F.array_sort(F.collect_list(F.struct("n", "place", "word")))
     phrases = terms.groupBy("phrase").agg(F.first("items").alias("items"), rare.alias("rare")).where(F.size("rare") == F.size("phrase"))
     other = F.get("rare", F.when(F.size("rare") > 1, 1).otherwise(0))
@@ -77,21 +86,22 @@ def passage_matches(
     """
     space = Workspace(docs.sparkSession, "passage-matches")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    worded = texts.select("row", letter_words(F.col("text")).alias("words"))
+    worded = texts.select("row", _folded_words(F.col("text")).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), letter_words(F.col(item_text_col)).alias("words"))
     phrases = space.keep(_windows(items, size), "windows")
     phrases = space.keep(_anchored(phrases, worded), "phrases")
     rare = space.keep(phrases.select(F.explode(F.array("word", "word2")).alias("word")).distinct(), "rare-words")
 
-    tokens = worded.select("row", F.posexplode("words").alias("position", "word"))
+    tokens = worded.select("row", F.posexplode_outer("words").alias("position", "word"))
     index = space.keep(tokens.join(rare, "word", "left_semi"), "index")
     starts = index.join(phrases, "word").select("row", (F.col("position") - F.col("place")).alias("start"), "phrase", "items", "word2", "place2")
     starts = starts.where(F.col("start") >= -slack).withColumn("shift", F.explode(F.sequence(F.lit(-2 * slack), F.lit(2 * slack))))
     starts = starts.withColumn("position", F.col("start") + F.col("place2") + F.col("shift"))
     both = starts.join(index.withColumnRenamed("word", "word2"), ["row", "word2", "position"], "left_semi")
-    found = both.groupBy("row").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("found"))
+    found = space.keep(both.groupBy("row").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("found")), "found")
 
-    docs = texts.join(found, "row", "left").withColumn("words", letter_words(F.col("text")))
+    words = F.when(F.col("found").isNull(), _folded_words(F.col("text"))).otherwise(letter_words(F.col("text")))
+    docs = texts.join(found, "row", "left").withColumn("words", words)
     length = lambda x: F.size(x["phrase"])
     stands = lambda x: (x["start"] >= 0) & (F.slice("words", F.greatest(x["start"], F.lit(0)) + 1, length(x)) == x["phrase"])
     stretch = lambda x: F.slice("words", F.greatest(x["start"] - slack, F.lit(0)) + 1, length(x) + 2 * slack)

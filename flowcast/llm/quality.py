@@ -15,7 +15,7 @@ from flowcast.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = r"[#*$%&|<>]"
 
 
 def blank_words(text: Column) -> Column:
@@ -24,12 +24,12 @@ def blank_words(text: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line in lower case with each run of white space as one blank, or of digits as one zero."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), BLANK_RUN, " ")))
+    """Hash of a line in lower case, without the blanks around it."""
+    return F.xxhash64(F.trim(F.lower(line), F.lit(BLANKS)))
 
 
 def _has_word(line: Column) -> Column:
-    return F.translate(line, BLANKS, "") != ""
+    return F.ltrim(line, F.lit(BLANKS)) != ""
 
 
 def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
@@ -40,7 +40,8 @@ def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> Dat
     """
     lines = docs.select("host", F.transform(F.filter(F.split("text", "\n"), _has_word), line_hash).alias("lines"))
     pairs = F.transform("lines", lambda x, i: F.struct(x.alias("line"), F.when(i > 0, F.get("lines", i - 1)).otherwise(0).alias("before")))
-    seen = lines.select("host", F.explode(F.array_distinct(pairs)).alias("x")).groupBy("host", "x.line", "x.before").agg(F.lit(1).alias("n"))
+    # The inner explode would work out the lines once more, to leave out empty texts first.
+    seen = lines.select("host", F.explode_outer(F.array_distinct(pairs)).alias("x")).where("x is not null").groupBy("host", "x.line", "x.before").agg(F.lit(1).alias("n"))
     counts = seen.groupBy("host", "line").agg(F.count("*").alias("n"))
     sizes = docs.groupBy("host").agg(F.count("*").alias("documents"))
     often = (F.col("n") >= min_documents) & (F.col("n") > max_share * F.col("documents"))
@@ -53,21 +54,19 @@ def _repeated_words(docs: DataFrame, words: str) -> DataFrame:
     Each window's hash and position are packed into one number, so that sorting brings
     equal windows together and still tells where they are.
     """
-    bits = F.length(F.bin(F.size(words)))
-    packed = F.when(
-        F.size(words) > 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.call_function("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), F.col("bits")).bitwiseOR(i.cast("bigint")),
-        ),
+    limit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(words))))
+    packed = F.transform(
+        words,
+        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(-F.col("limit")).bitwiseOR(i),
     )
-    docs = docs.withColumn("bits", bits).withColumn("windows", F.sort_array(packed))
-    window = lambda x: F.call_function("shiftrightunsigned", x, F.col("bits"))
-    same = lambda x, i: (window(x) == window(F.get("windows", i + 1))) | ((i > 0) & (window(x) == window(F.get("windows", i - 1))))
-    twice = F.filter("windows", lambda x, i: F.coalesce(same(x, i), F.lit(False)))
-    docs = docs.withColumn("twice", F.transform(twice, lambda x: x - F.call_function("shiftleft", window(x), F.col("bits"))))
-    covered = F.array_distinct(F.flatten(F.transform("twice", lambda p: F.array(p, p + 1, p + 2))))
-    return docs.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("bigint")).drop("bits", "windows", "twice")
+    docs = docs.withColumn("limit", limit).withColumn("windows", packed)
+    docs = docs.withColumn("windows", F.sort_array(F.slice("windows", 1, F.greatest(F.size(words) - 2, F.lit(0)))))
+    equal = lambda a, b: F.when(a.bitwiseXOR(b).between(0, F.col("limit") - 1), F.array(a, b))
+    pairs = F.array_compact(F.zip_with("windows", F.slice("windows", 2, F.size(words)), equal))
+    docs = docs.withColumn("twice", F.array_distinct(F.flatten(pairs)))
+    place = lambda x: x.bitwiseAND(F.col("limit") - 1)
+    covered = F.array_distinct(F.flatten(F.transform("twice", lambda x: F.array(place(x), place(x) + 1, place(x) + 2))))
+    return docs.withColumn("n_repeat_words", F.size(covered).cast("bigint")).drop("limit", "windows", "twice")
 
 
 def quality_rules(
@@ -96,26 +95,22 @@ def quality_rules(
     often = space.keep(frequent_lines(docs, max_share, min_documents), "frequent-lines")
 
     docs = docs.join(often.withColumnRenamed("lines", "often"), "host", "left").withColumn("words", blank_words(F.col("text")))
-    docs = _repeated_words(docs, "words").withColumn("lines", F.split("text", "\n"))
-    docs = docs.withColumn("full", F.filter("lines", _has_word))
-    clean = F.when(F.col("often").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter("lines", lambda x: ~F.array_contains("often", line_hash(x)) | ~_has_word(x)), "\n")
-    )
-    docs = docs.withColumn("clean_text", clean)
+    docs = _repeated_words(docs, "words").withColumn("full", F.filter(F.split("text", "\n"), _has_word))
+    docs = docs.withColumn("removed", F.filter("full", lambda x: F.array_contains("often", line_hash(x))))
     n_words = F.size("words").cast("bigint")
-    chars = F.length(F.translate("text", BLANKS, ""))
+    n_removed = F.coalesce(F.size(blank_words(F.array_join("removed", "\n"))), F.lit(0))
     failed = (n_words < 50) | (100 * F.col("n_repeat_words") > 50 * n_words)
-    left = F.when(F.col("often").isNull(), chars).otherwise(F.length(F.translate("clean_text", BLANKS, "")))
+    others = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("removed", x))
     return docs.select(
         "doc_id",
         n_words.alias("n_words"),
-        chars.cast("bigint").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        (F.size(F.split("text", SYMBOL)) - 1).cast("bigint").alias("n_symbols"),
         (F.size("full") - F.size(F.array_distinct("full"))).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (left >= min_left * chars)).alias("kept"),
-        "clean_text",
+        (~failed & (n_words - n_removed >= min_left * n_words)).alias("kept"),
+        F.when(F.size("removed") > 0, F.array_join(others, "\n")).otherwise(F.col("text")).alias("clean_text"),
     )
 
 
