@@ -13,63 +13,103 @@ its rank among pieces of equal length, which is counted in parts and never in on
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from flowcast.llm.hashing import IS_SPACE, range_hash, running_hash, text_runs
 from flowcast.llm.workspace import Workspace
 from flowcast.sources.tables import read_table
 
 #: Ranks are counted in groups of about this many pieces.
 RANK_GROUP = 50_000
 
-#: Distinct chunks of text whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Chunks of text whose ids a worker remembers; the first ones that it meets, which are mostly common.
+REMEMBERED = 300_000
+
+#: How the byte-level vocabulary splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_CHUNK = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
-class ChunkEncoder:
-    """Token ids of whole texts, made from remembered ids of their chunks.
+def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where a text may be cut without any effect on its tokens, the starts of texts included.
 
-    The tokenizer never joins a single blank or line feed to what stands before it, so a
-    text may be cut in front of each one that stands between two other characters.
+    A token never joins a single blank or line feed to what stands before it. Cuts next to a
+    character that may be white space of several bytes are left out.
     """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        chunks = _CHUNK.split(text)
-        new = list({c for c in chunks if c not in self.known})
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
-
-
-def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
+    padded = np.concatenate(([32, 32, 32], data, [32]))
+    before3, before2, before, here, after = padded[:-4], padded[1:-3], padded[2:-2], padded[3:-1], padded[4:]
+    wide = np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3)) | (before2 == 0xC2) | (np.isin(before3, (0xE1, 0xE2, 0xE3)) & (before >= 0x80))
+    cut = ((here == 0x20) | (here == 0x0A)) & ~IS_SPACE[before] & ~IS_SPACE[after] & ~wide
+    cut = np.append(cut, False)
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
+class Encoder:
+    """Token ids of whole texts by a byte-level vocabulary; each different chunk of a run is encoded once."""
+
+    def __init__(self, ranks: str) -> None:
+        with open(ranks, "rb") as lines:
+            merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+        self.known: dict[int, bytes] = {}
+
+    def _ids(self, chunk: str) -> bytes:
+        ids = self.encoding.encode(chunk, allowed_special="all") if END_OF_TEXT in chunk else self.encoding.encode_ordinary(chunk)
+        return array("I", ids).tobytes()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for _, data, offsets in text_runs(texts):
+            starts = _chunk_starts(data, offsets)
+            if not len(starts):
+                yield from (np.zeros(0, dtype="<u4") for _ in offsets[1:])
+                continue
+            ends = np.append(starts[1:], len(data))
+            hashes, first, chunk = np.unique(range_hash(running_hash(data), starts, ends), return_index=True, return_inverse=True)
+            raw, found = data.tobytes(), []
+            for key, a, b in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
+                ids = self.known.get(key)
+                if ids is None:
+                    ids = self._ids(raw[a:b].decode())
+                    if len(self.known) < REMEMBERED:
+                        self.known[key] = ids
+                found.append(ids)
+            ids = np.frombuffer(b"".join(found), dtype="<u4")
+            sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+            before = np.cumsum(sizes) - sizes
+            ends = np.cumsum(sizes[chunk])
+            place = np.arange(ends[-1]) + np.repeat(before[chunk] - (ends - sizes[chunk]), sizes[chunk])
+            bounds = np.concatenate(([0], ends))[np.searchsorted(starts, offsets)]
+            ids = ids[place]
+            yield from (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _pieces(ranks: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = ChunkEncoder(path)
+        if ranks not in _ENCODERS:
+            _ENCODERS[ranks] = Encoder(ranks)
+        encode = _ENCODERS[ranks]
         for batch in batches:
             out = defaultdict(list)
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                     own = ids[start : first + piece * capacity]
@@ -167,20 +207,20 @@ def _placed(plan: list[tuple[int, int, int, int, int]]):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``: where each piece of a document goes.
 
     A document is its text's token ids and ``end_id``. One longer than ``capacity`` is cut
-    into full pieces, of which only the first may be shorter. ``tokenizer`` is the path of a
-    tokenizer file that every executor can read.
+    into full pieces, of which only the first may be shorter. ``ranks`` is the path of the
+    vocabulary, tokens in base 64 with their ranks, in a file that every executor can read.
 
     A null or empty text is its end id alone. Repeated rows and null ids are packed like all
     others. Other columns of ``docs`` are not read; an empty table gives an empty result.
     """
     space = Workspace(docs.sparkSession, "packing")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = space.keep(texts.mapInArrow(_pieces(tokenizer, capacity, end_id, False), _PIECES), "pieces")
+    pieces = space.keep(texts.mapInArrow(_pieces(ranks, capacity, end_id, False), _PIECES), "pieces")
     total = pieces.count()
     part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(1, total // RANK_GROUP)))
     pieces = pieces.withColumn("part", part)
@@ -193,9 +233,9 @@ def pack_documents(
     return ranked.mapInArrow(_placed(plan), f"{_PIECES}, sequence_id bigint, offset bigint")
 
 
-def packed_sequences(docs: DataFrame, places: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def packed_sequences(docs: DataFrame, places: DataFrame, ranks: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """``(sequence_id, ids)``: the token ids of each sequence, for ``places`` that ``pack_documents`` gave for ``docs``."""
-    pieces = docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer, capacity, end_id, True), f"{_PIECES}, ids array<int>")
+    pieces = docs.select("doc_id", "text").mapInArrow(_pieces(ranks, capacity, end_id, True), f"{_PIECES}, ids array<int>")
     keys = ["doc_id", "piece", "ids_crc32"]
     pieces = pieces.join(places.select(*keys, "sequence_id", "offset"), keys)
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
@@ -204,4 +244,4 @@ def packed_sequences(docs: DataFrame, places: DataFrame, tokenizer: str, capacit
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in sequences of 1024 tokens, by the byte-level vocabulary in the folder ``TOKENIZER_DIR``."""
-    return pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
