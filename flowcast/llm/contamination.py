@@ -70,7 +70,7 @@ def passage_matches(
     item_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """``(doc_id, n_words, matches)`` for every row of ``docs``.
+    """``(doc_id, n_words, matches, row)`` for every ``row`` of ``docs``.
 
     ``matches`` has a ``(start, length, exact, items)`` for each place where a window of
     ``size`` consecutive words of a benchmark item stands; an item of fewer words is one
@@ -81,12 +81,12 @@ def passage_matches(
     words on either side of it.
 
     Null and empty texts have no words and no matches, and null item ids are left out of
-    ``items``. Repeated rows each get their row. Other columns are not read. An empty
+    ``items``. Repeated rows each get their row. Other columns only pass through in ``row``. An empty
     benchmark matches nothing; an empty table gives an empty result.
     """
     space = Workspace(docs.sparkSession, "passage-matches")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    worded = texts.select("row", _folded_words(F.col("text")).alias("words"))
+    key = F.xxhash64(id_col, text_col).alias("row")
+    worded = docs.select(key, _folded_words(F.col(text_col)).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), letter_words(F.col(item_text_col)).alias("words"))
     phrases = space.keep(_windows(items, size), "windows")
     phrases = space.keep(_anchored(phrases, worded), "phrases")
@@ -100,8 +100,9 @@ def passage_matches(
     both = starts.join(index.withColumnRenamed("word", "word2"), ["row", "word2", "position"], "left_semi")
     found = space.keep(both.groupBy("row").agg(F.collect_set(F.struct("start", "phrase", "items")).alias("found")), "found")
 
-    words = F.when(F.col("found").isNull(), _folded_words(F.col("text"))).otherwise(letter_words(F.col("text")))
-    docs = texts.join(found, "row", "left").withColumn("words", words)
+    docs = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("given"), key).join(found, "row", "left")
+    text = F.col("given")[text_col]
+    docs = docs.withColumn("words", F.when(F.col("found").isNull(), _folded_words(text)).otherwise(letter_words(text)))
     length = lambda x: F.size(x["phrase"])
     stands = lambda x: (x["start"] >= 0) & (F.slice("words", F.greatest(x["start"], F.lit(0)) + 1, length(x)) == x["phrase"])
     stretch = lambda x: F.slice("words", F.greatest(x["start"] - slack, F.lit(0)) + 1, length(x) + 2 * slack)
@@ -112,7 +113,12 @@ def passage_matches(
     )
     empty = F.array().cast("array<struct<start:int,length:int,exact:boolean,items:array<string>>>")
     n_words = F.when(F.col("words").isNull(), 0).otherwise(F.size("words"))
-    return docs.select("doc_id", n_words.cast("bigint").alias("n_words"), F.coalesce(matches, empty).alias("matches"))
+    return docs.select(
+        F.col("given")[id_col].alias("doc_id"),
+        n_words.cast("bigint").alias("n_words"),
+        F.coalesce(matches, empty).alias("matches"),
+        F.col("given").alias("row"),
+    )
 
 
 def covered_words(matches: Column) -> Column:

@@ -24,6 +24,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters, digits and the underscore.
+IS_PUNCTUATION = np.array([b < 128 and not (chr(b).isalnum() or b == 95) for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -89,10 +91,12 @@ def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and for each text the number of words before it (one more entry at the end)."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(separates[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))

@@ -78,7 +78,7 @@ def quality_rules(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The verdict on every row of ``docs``, the counts behind it, and the text without frequent lines.
+    """The verdict on every row of ``docs``, the counts behind it, the text without frequent lines, and the ``row`` itself.
 
     ``base_failed`` marks texts with fewer than 50 words, or with more than half of the words
     in repeated three-word windows. Lines that stand in more than ``max_share`` of a host's
@@ -86,12 +86,13 @@ def quality_rules(
     that keeps less than ``min_left`` of its words is depleted. ``kept`` is false for both.
 
     A null or empty text has no words and fails. Null hosts are one host. A repeated row is
-    judged like any other and gets its own row. Other columns of ``docs`` are not read; an
-    empty table gives an empty result.
+    judged like any other and gets its own row. Other columns of ``docs`` only pass through in
+    ``row``; an empty table gives an empty result.
     """
     space = Workspace(docs.sparkSession, "quality-rules")
     host = F.coalesce(F.col(host_col).cast("string"), F.lit("\0"))
-    docs = docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
+    row = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
+    docs = docs.select(row, F.col(id_col).alias("doc_id"), host.alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
     often = space.keep(frequent_lines(docs, max_share, min_documents), "frequent-lines")
 
     docs = docs.join(often.withColumnRenamed("lines", "often"), "host", "left").withColumn("words", blank_words(F.col("text")))
@@ -111,9 +112,10 @@ def quality_rules(
         failed.alias("base_failed"),
         (~failed & (n_words - n_removed >= min_left * n_words)).alias("kept"),
         F.when(F.size("removed") > 0, F.array_join(others, "\n")).otherwise(F.col("text")).alias("clean_text"),
+        "row",
     )
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality verdict on every document."""
-    return quality_rules(read_table(spark, root, "documents")).drop("clean_text")
+    return quality_rules(read_table(spark, root, "documents")).drop("clean_text", "row")

@@ -33,7 +33,7 @@ def _widened(windows: DataFrame, step: int) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_lines, n_removed, clean_text)`` for every row of ``docs``.
+    """``(doc_id, n_lines, n_removed, clean_text, row)`` for every ``row`` of ``docs``.
 
     A line is removed if it belongs to a run of at least ``min_lines`` lines that stands
     earlier in the corpus, in a smaller id or further up in the same text without overlap.
@@ -47,8 +47,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "do
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     space = Workspace(docs.sparkSession, "repeated-lines")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
-    texts = texts.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.ltrim(x, F.lit(BLANKS)) != ""))
+    lines = lambda text: F.filter(F.split(text, "\n"), lambda x: F.ltrim(x, F.lit(BLANKS)) != "")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), lines(F.col(text_col)).alias("lines"))
     hashed = texts.select("id", "row", F.posexplode_outer("lines").alias("line", "text")).where("line is not null")
     hashed = hashed.select("id", "row", "line", F.xxhash64("text").alias("rank"))
     windows, reach = space.keep(_repeated(hashed).distinct(), "windows-1"), 1
@@ -63,12 +63,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "do
     gone = copies.select("row", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line"))
     gone = space.keep(gone.groupBy("row").agg(F.collect_set("line").alias("gone")), "removed")
 
+    given = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("given"), F.xxhash64(id_col, text_col).alias("row"))
+    given = given.join(gone, "row", "left").withColumn("lines", lines(F.col("given")[text_col]))
     rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("gone", i)), "\n")
-    return texts.join(gone, "row", "left").select(
-        F.col("id").alias("doc_id"),
+    return given.select(
+        F.col("given")[id_col].alias("doc_id"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("clean_text"),
+        F.when(F.col("gone").isNull(), F.col("given")[text_col]).otherwise(rest).alias("clean_text"),
+        F.col("given").alias("row"),
     )
 
 
