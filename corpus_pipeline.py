@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.contamination import passage_matches
@@ -20,22 +20,26 @@ from flowcast.llm.workspace import Workspace
 from flowcast.sources.tables import read_table
 
 
-def _rows(verdicts: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents behind ``verdicts``, with ``clean_text`` as their text where there is one."""
-    if "clean_text" not in verdicts.columns:
-        return verdicts.select("row.*").select(*columns)
-    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
-    return verdicts.select(*(new.get(c, F.col("row")[c]).alias(c) for c in columns))
+def _rows(verdicts: DataFrame, keeps: Column, columns: list[str]) -> DataFrame:
+    """The documents that a verdict keeps, with ``clean_text`` as their text where there is one.
+
+    They come out of an array of one or none. A plain filter would be moved below the columns
+    that it reads, which would then be worked out again for it, word by word.
+    """
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")} if "clean_text" in verdicts.columns else {}
+    row = F.struct(*(new.get(c, F.col("row")[c]).alias(c) for c in columns))
+    kept = verdicts.select(F.explode_outer(F.when(keeps, F.array(row))).alias("row"))
+    return kept.where("row is not null").select("row.*")
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their host repeats."""
-    return _rows(quality_rules(docs).where("kept"), docs.columns)
+    return _rows(quality_rules(docs), F.col("kept"), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of line runs; those of which nothing is left go."""
-    return _rows(remove_repeated_lines(docs).where("n_lines = 0 or n_removed < n_lines"), docs.columns)
+    return _rows(remove_repeated_lines(docs), F.expr("n_lines = 0 or n_removed < n_lines"), docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = passage_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _rows(found.where(F.size("matches") == 0), docs.columns)
+    return _rows(found, F.size("matches") == 0, docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
