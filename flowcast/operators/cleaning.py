@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions import parse_decimal
-from flowcast.operators.joins import bounded_broadcast
+from flowcast.operators.joins import stored_side
 from flowcast.schemas import PACKETS
 
 
@@ -52,7 +52,7 @@ def time_extents(rows: DataFrame, keys: list[str], time_col: str = "t") -> DataF
 def trim_last_timestamp(cleaned: DataFrame, keys: list[str] | None = None, time_col: str = "t") -> DataFrame:
     """Drop every row at its key's largest time, repeats included."""
     keys = keys or ["run_id"]
-    extents = bounded_broadcast(time_extents(cleaned, keys, time_col).select(*keys, "t_last"))
+    extents = stored_side(time_extents(cleaned, keys, time_col).select(*keys, "t_last"))
     return cleaned.join(extents, keys).filter(F.col(time_col) < F.col("t_last")).drop("t_last")
 
 
@@ -60,15 +60,15 @@ def capture_validation_report(packet_log: DataFrame, time_col: str = "virtual_ti
     """Per run, how training cleaning treats its rows: bad time, non-positive, at the last time, kept.
 
     Each run's largest positive time comes from a partial aggregation (one row
-    per run per task in the shuffle) and is joined back, broadcast when its
-    counted size allows; every count is then one more partial aggregation. The
+    per run per task in the shuffle) and is joined back, broadcast when
+    small; every count is then one more partial aggregation. The
     raw rows are read twice but never shuffled, so a hot run costs no more
     than any other.
     """
     t = parse_decimal(time_col)
     rows = packet_log.select("run_id", t.alias("t"), F.col("length").isNull().alias("null_length"))
     positive = F.col("t") > 0
-    last = bounded_broadcast(rows.filter(positive).groupBy("run_id").agg(F.max("t").alias("t_last")))
+    last = stored_side(rows.filter(positive).groupBy("run_id").agg(F.max("t").alias("t_last")))
     at_last = F.coalesce(F.col("t") == F.col("t_last"), F.lit(False))
     per_run = rows.join(last, "run_id", "left").groupBy("run_id").agg(
         F.count("*").alias("total_rows"),

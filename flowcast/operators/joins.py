@@ -1,34 +1,19 @@
-"""Joins against tables whose size is only known at run time.
-
-A dimension is broadcast only after counting it: beyond the bound the join is
-left to a shuffle, where adaptive execution splits skewed keys.
-"""
+"""Small computed join sides, stored so that Spark knows their size."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows above which a side is never broadcast. Per-run extents and dimension
-# rows are a few dozen bytes, so this keeps a broadcast near 100 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+from flowcast.session import work_dir
 
 
-def counted_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` cached, and whether it has at most ``max_rows`` rows.
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` written under the checkpoint folder and read back.
 
-    When it does, ``df`` and every filter or projection of it may be broadcast.
-    The count runs a job; the side is cached first so the joins reuse it.
+    Spark can't tell how small an aggregate will be, and would shuffle the large side of the
+    join. From stored files it knows, and broadcasts them if they are small enough. Each call
+    writes to a new folder, so a result never comes from an earlier state of the tables.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return cached, True
-    cached.unpersist()
-    return df, False
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join."""
-    side, small = counted_side(df, max_rows)
-    return F.broadcast(side) if small else side
+    path = work_dir(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

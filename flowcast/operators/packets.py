@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions import in_subnet
-from flowcast.operators.joins import bounded_broadcast
 
 DEFAULT_SUBNET = "10.0.0.0/24"
 ICMP = 1
@@ -75,10 +74,10 @@ def elapsed_columns() -> list:
 def stamp_run_time(frames: DataFrame, runs: DataFrame) -> DataFrame:
     """Frames of known runs with ``virtual_timestamp`` and ``time_of_day`` added.
 
-    ``runs`` has one row per run; it is broadcast when its counted size allows.
+    ``runs`` has one row per run; Spark broadcasts it if its files are small enough.
     Frames of unknown runs are dropped (inner join).
     """
-    joined = frames.join(bounded_broadcast(_run_clock(runs)), "run_id")
+    joined = frames.join(_run_clock(runs), "run_id")
     return joined.select(
         "run_id", "sniff_timestamp", *elapsed_columns(), *[c for c in frames.columns if c not in ("run_id", "sniff_timestamp")]
     )
@@ -87,7 +86,7 @@ def stamp_run_time(frames: DataFrame, runs: DataFrame) -> DataFrame:
 def capture_packets(frames: DataFrame, runs: DataFrame, cidr: str = DEFAULT_SUBNET) -> DataFrame:
     """The packet table of a subnet capture: filter, join the run clock, flatten to ten columns."""
     kept = frames.filter(subnet_frame_predicate(cidr))
-    joined = kept.join(bounded_broadcast(_run_clock(runs)), "run_id")
+    joined = kept.join(_run_clock(runs), "run_id")
     return joined.select(
         "run_id",
         *elapsed_columns(),

@@ -105,9 +105,10 @@ def resample_spline(knots: DataFrame, interval: float | DataFrame = 1.0) -> Data
         per_curve = per_curve.join(interval.select("profile_id", F.col("interval").cast("double")), "profile_id")
     else:
         per_curve = per_curve.withColumn("interval", F.lit(float(interval)))
+    # A quotient a rounding error short of a whole number still reaches the last grid point.
     steps = F.when(
         (F.col("n_knots") >= 2) & (F.col("d") >= 0) & (F.col("interval") > 0),
-        F.floor(F.col("d") / F.col("interval")),
+        F.floor(F.col("d") / F.col("interval") + 1e-9),
     ).otherwise(F.lit(0))
     grid = per_curve.select(
         "profile_id", "n_knots", "x_first", "y_first", "y_last", "d", "interval",

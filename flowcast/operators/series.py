@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.operators.cleaning import time_extents
-from flowcast.operators.joins import bounded_broadcast
+from flowcast.operators.joins import stored_side
 from flowcast.session import work_dir
 
 MICROS = 1_000_000
@@ -54,7 +54,7 @@ def dense_bins(
     width = int(round(bin_size * MICROS))
     if width <= 0:
         raise ValueError("bin_size must be positive")
-    extents = bounded_broadcast(time_extents(rows, keys, time_col))
+    extents = stored_side(time_extents(rows, keys, time_col))
     joined = rows.join(extents, keys)
     if trim_last:
         joined = joined.filter(F.col(time_col) < F.col("t_last"))
@@ -127,8 +127,7 @@ def traffic_over_time(
 def _with_bin_count(bins: DataFrame, keys: list[str]) -> DataFrame:
     if "n_bins" in bins.columns:
         return bins
-    counts = bins.groupBy(*keys).agg(F.count("*").alias("n_bins"))
-    return bins.join(bounded_broadcast(counts), keys)
+    return bins.withColumn("n_bins", F.count("*").over(Window.partitionBy(*keys)))
 
 
 def split_chronological(bins: DataFrame, train_fraction: float = 0.8, keys: list[str] | None = None) -> DataFrame:
@@ -150,9 +149,8 @@ def drop_short_segments(split_bins: DataFrame, window_size: int, keys: list[str]
     if "n_train" in split_bins.columns:
         seg = F.when(F.col("split") == TRAIN, F.col("n_train")).otherwise(F.col("n_bins") - F.col("n_train"))
         return split_bins.filter(seg > window_size)
-    counts = split_bins.groupBy(*keys, "split").agg(F.count("*").alias("_seg"))
-    joined = split_bins.join(bounded_broadcast(counts), [*keys, "split"])
-    return joined.filter(F.col("_seg") > window_size).drop("_seg")
+    counted = split_bins.withColumn("_seg", F.count("*").over(Window.partitionBy(*keys, "split")))
+    return counted.filter(F.col("_seg") > window_size).drop("_seg")
 
 
 NO_TRAIN_SEGMENT = "no training segment is long enough to yield a window; the scaler cannot be fitted"

@@ -45,7 +45,7 @@ def topology_hosts(nodes: DataFrame, order_col: str | None = None) -> DataFrame:
     )
 
 
-LATENCY_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+LATENCY_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def classify_links(links: DataFrame) -> DataFrame:

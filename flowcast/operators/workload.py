@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import hashed_uniform, with_scheme
-from flowcast.operators.joins import bounded_broadcast, counted_side
+from flowcast.operators.joins import stored_side
 
 # Request mix: 70% local (half HTTP, half FTP), 30% remote (80% HTTP, 20% FTP).
 LOCAL_HTTP, LOCAL_FTP, REMOTE_HTTP, REMOTE_FTP = "local_http", "local_ftp", "remote_http", "remote_ftp"
@@ -28,7 +28,7 @@ def profile_samples(profiles: DataFrame) -> DataFrame:
     """
     rows = profiles.select("profile_id", F.col("t").cast("double"), F.col("weight").cast("double")).dropDuplicates(["profile_id", "t"])
     period = rows.groupBy("profile_id").agg(F.max("t").alias("period"), F.count("*").alias("n_samples"))
-    with_p = rows.join(bounded_broadcast(period), "profile_id").filter(F.col("period") > 0)
+    with_p = rows.join(period, "profile_id").filter(F.col("period") > 0)
     with_p = with_p.withColumn("phase", F.pmod(F.col("t"), F.col("period")))
     first = Window.partitionBy("profile_id", "phase").orderBy("t")
     return with_p.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") == 1).drop("_r")
@@ -74,7 +74,7 @@ def profile_intervals(samples: DataFrame) -> DataFrame:
 
 def scenario_steps(scenarios: DataFrame) -> DataFrame:
     """One row per scenario step ``i = 0 .. floor(duration / time_step) - 1``."""
-    n = F.floor(F.col("duration") / F.col("time_step"))
+    n = F.floor(F.try_divide("duration", "time_step"))
     valid = (F.col("time_step") > 0) & (n >= 1)
     return scenarios.filter(valid).select(
         "scenario_id",
@@ -93,7 +93,7 @@ def resample_periodic(profiles: DataFrame, scenarios: DataFrame) -> DataFrame:
     """
     intervals = profile_intervals(profile_samples(profiles))
     periods = intervals.select("profile_id", "period", "bucket_width").dropDuplicates(["profile_id"])
-    steps = scenario_steps(scenarios).join(bounded_broadcast(periods), "profile_id")
+    steps = scenario_steps(scenarios).join(periods, "profile_id")
     steps = steps.withColumn("phase", F.pmod(F.col("start_time_of_day") + F.col("step") * F.col("time_step"), F.col("period")))
     steps = steps.withColumn("bucket", F.floor(F.col("phase") / F.col("bucket_width")).cast("long"))
     cand = steps.join(
@@ -112,7 +112,7 @@ def rejected_scenarios(scenarios: DataFrame, profiles: DataFrame, hosts: DataFra
     reasons = [
         (F.col("total_requests") <= 0, "total_requests <= 0"),
         (F.col("duration") <= 0, "duration <= 0"),
-        (F.floor(F.col("duration") / F.col("time_step")) < 1, "no steps"),
+        (F.coalesce(F.floor(F.try_divide("duration", "time_step")), F.lit(0)) < 1, "no steps"),
         (F.col("period").isNull(), "profile missing"),
         (F.col("period") <= 0, "profile period <= 0"),
     ]
@@ -156,7 +156,7 @@ def apportion(weights: DataFrame, totals: DataFrame) -> DataFrame:
     duration ``<= 0`` are left out.
     """
     t = totals.filter((F.col("total_requests") > 0) & (F.col("duration") > 0)).select("scenario_id", "total_requests")
-    joined = weights.join(bounded_broadcast(t), "scenario_id")
+    joined = weights.join(t, "scenario_id")
     w = Window.partitionBy("scenario_id")
     base = F.bround(F.col("total_requests") * F.col("weight"), 0).cast("long")
     with_base = joined.withColumn("_c", base)
@@ -180,7 +180,7 @@ def expand_counts(counts: DataFrame, scenarios: DataFrame, chunk: int = SLOTS_PE
     rather than by the one that holds its steps.
     """
     s = scenarios.select("scenario_id", "time_step")
-    rows = counts.filter(F.col("count") > 0).join(bounded_broadcast(s), "scenario_id")
+    rows = counts.filter(F.col("count") > 0).join(s, "scenario_id")
     size = F.lit(int(chunk)).cast("long")
     last_chunk = F.floor((F.col("count") - 1) / size).cast("long")
     pieces = rows.select(
@@ -244,7 +244,7 @@ def _numbered_targets(catalog: DataFrame, kind: str, name: str) -> tuple[DataFra
     ranked = _numbered(rows, ["catalog_id"], ["target_index"], "_rank")
     sizes = rows.groupBy("catalog_id").agg(F.count("*").alias("_n"))
     before = Window.orderBy("catalog_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounded_broadcast(sizes.select("catalog_id", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    offsets = stored_side(sizes.select("catalog_id", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
     total = offsets.agg(F.sum("_n")).first()[0] or 0
     numbered = ranked.join(offsets, "catalog_id").withColumn(name, F.col("_off") + F.col("_rank"))
     return numbered.drop("_rank", "_n", "_off"), int(total)
@@ -258,8 +258,8 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
     """Give each slot a kind, a client host and a target, with its request name and URL.
 
     Every draw is a hashed uniform of the slot's key. Hosts, servers and
-    targets are numbered dimensions joined on ``(topology, index)``; they are
-    broadcast when their counted size allows.
+    targets are numbered dimensions joined on ``(topology, index)``; Spark
+    broadcasts those that are small.
     """
     key = [F.col("scenario_id"), F.col("step"), F.col("slot")]
     u_kind = hashed_uniform(seed, "kind", *key)
@@ -272,23 +272,21 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
     host_rows = hosts.select("topology_id", "node", "ip", "is_server")
     by_node = Window.partitionBy("topology_id").orderBy("node")
     servers_by_node = Window.partitionBy("topology_id", "is_server").orderBy("node")
-    # One host table, numbered once and counted once; every dimension below is a
-    # slice of it, so its counted size bounds all their broadcasts.
-    numbered, small = counted_side(
+    # One host table, numbered once; every dimension below is a slice of it.
+    numbered = stored_side(
         host_rows.select(
             "*",
             (F.row_number().over(by_node) - 1).alias("host_index"),
             F.when(F.col("is_server"), F.row_number().over(servers_by_node) - 1).alias("server_index"),
         )
     )
-    dim = F.broadcast if small else (lambda d: d)
     counts = numbered.groupBy("topology_id").agg(F.count("*").alias("n_hosts"), F.count_if("is_server").alias("n_servers"))
     counts = counts.filter((F.col("n_hosts") > 0) & (F.col("n_servers") > 0))
     sites, n_sites = _numbered_targets(catalog, "http", "site_index")
     files, n_files = _numbered_targets(catalog, "ftp", "file_index")
 
-    topo = scenarios.select("scenario_id", "topology_id").join(dim(counts), "topology_id")
-    s = slots.join(bounded_broadcast(topo), "scenario_id")
+    topo = scenarios.select("scenario_id", "topology_id").join(counts, "topology_id")
+    s = slots.join(stored_side(topo), "scenario_id")
     s = s.select(
         "*",
         kind.alias("kind"),
@@ -297,16 +295,14 @@ def assign_requests(slots: DataFrame, scenarios: DataFrame, hosts: DataFrame, ca
         _pick(hashed_uniform(seed, "site", *key), F.lit(max(n_sites, 1))).alias("site_index"),
         _pick(hashed_uniform(seed, "file", *key), F.lit(max(n_files, 1))).alias("file_index"),
     )
-    hosts_dim = dim(numbered.select("topology_id", "host_index", F.col("node").alias("host")))
-    servers_dim = dim(
-        numbered.filter(F.col("is_server")).select(
-            "topology_id", "server_index", F.col("node").alias("server"), F.col("ip").alias("server_ip")
-        )
+    hosts_dim = numbered.select("topology_id", "host_index", F.col("node").alias("host"))
+    servers_dim = numbered.filter(F.col("is_server")).select(
+        "topology_id", "server_index", F.col("node").alias("server"), F.col("ip").alias("server_ip")
     )
     s = s.join(hosts_dim, ["topology_id", "host_index"]).join(servers_dim, ["topology_id", "server_index"])
-    s = s.join(bounded_broadcast(sites.select("site_index", "site", F.col("url").alias("site_url"))), "site_index", "left")
+    s = s.join(stored_side(sites.select("site_index", "site", F.col("url").alias("site_url"))), "site_index", "left")
     s = s.join(
-        bounded_broadcast(files.select("file_index", "base_url", "file_path", F.col("url").alias("file_url"))), "file_index", "left"
+        stored_side(files.select("file_index", "base_url", "file_path", F.col("url").alias("file_url"))), "file_index", "left"
     )
     k = F.col("kind")
     name = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowcast.model import scoring, training
 from flowcast.operators import cleaning, live, metrics, packets, series
-from flowcast.plans.series import BIN_SIZE, TRAIN_FRACTION, WINDOW_SIZE
+from flowcast.plans.series import BIN_SIZE, STREAM_BINS_SQL, TRAIN_FRACTION, WINDOW_SIZE
 from flowcast.session import checkpoint_root, work_dir
 from flowcast.sources import dataset_store as store
 from flowcast.sources.tables import read_table, table_path
@@ -269,7 +269,6 @@ SELECT series, avg(v) AS mean, stddev_pop(v) AS std, min(v) AS min, max(v) AS ma
 
 
 def _live_replay_sql() -> str:
-    from flowcast.plans.streams import STREAM_BINS_SQL
 
     histories = f"""
 WITH b AS ({STREAM_BINS_SQL}), sc AS ({_scaler_sql()}),

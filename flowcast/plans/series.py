@@ -181,3 +181,22 @@ SELECT run_id, bin_start, bytes FROM (
   SELECT *, max(bin_start) OVER (PARTITION BY run_id) AS last_bin FROM sums
 ) WHERE bin_start < last_bin
 """
+
+# Live bins with the whole table in one batch.
+STREAM_BINS_SQL = r"""
+WITH p AS (
+  SELECT run_id,
+         CASE WHEN regexp_full_match(trim(virtual_timestamp), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+               AND isfinite(TRY_CAST(trim(virtual_timestamp) AS DOUBLE))
+              THEN TRY_CAST(trim(virtual_timestamp) AS DOUBLE) END AS t,
+         length
+  FROM packet_log
+),
+sums AS (
+  SELECT run_id, floor(t / 5.0) * 5.0 AS bin_start, CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes
+  FROM p WHERE t IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT run_id, bin_start, bytes, lead(bin_start) OVER (PARTITION BY run_id ORDER BY bin_start) AS target_bin FROM sums
+) WHERE target_bin IS NOT NULL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,15 +169,17 @@ def requests_with_default_profile(spark: SparkSession, root: str, out: str | Non
         "sample_interval double, interval_unit string, points int",
     )
     profiles_csv.write_profiles(prof.generate_profiles(spec, SEED), f"{out}/default_profile")
-    default = profiles_csv.read_profiles(spark, f"{out}/default_profile")
+    # A user's own profile may be called "default" too, so the generated one goes by a name of its own.
+    own_id = f"{DEFAULT_PROFILE_ID}-{uuid.uuid4().hex}"
+    default = profiles_csv.read_profiles(spark, f"{out}/default_profile").withColumn("profile_id", F.lit(own_id))
     profiles = read_table(spark, root, "load_profiles")
     scenarios = read_table(spark, root, "scenarios")
     known = profiles.select("profile_id").distinct()
     flagged = scenarios.join(known.withColumn("_known", F.lit(True)), "profile_id", "left")
     resolved = flagged.withColumn(
-        "profile_id", F.when(F.col("_known"), F.col("profile_id")).otherwise(F.lit(DEFAULT_PROFILE_ID))
+        "profile_id", F.when(F.col("_known"), F.col("profile_id")).otherwise(F.lit(own_id))
     ).drop("_known")
-    all_profiles = profiles.filter(F.col("profile_id") != DEFAULT_PROFILE_ID).unionByName(default)
+    all_profiles = profiles.unionByName(default)
     requests = generate_requests(all_profiles, resolved, _hosts(spark, root), _catalog(spark, root))
     requests.write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")

@@ -12,12 +12,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; a missing path fails loudly at once."""
+    """Read ``<root>/<name>.parquet``; a missing path or one without files fails at once."""
     reader = spark.read
     schema = schemas.TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    table = reader.parquet(table_path(root, name))
+    if not table.inputFiles():
+        raise FileNotFoundError(f"{table_path(root, name)} has no files")
+    return table
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
