@@ -127,7 +127,7 @@ def main_text(page: str | None, share: float = 0.2) -> str:
             break
     else:
         chosen = [path for (path, _, _), ratio in zip(pieces, fused) if ratio >= share * fused[best]]
-        depth = next((k for k, names in enumerate(zip(*chosen)) if len(set(names)) > 1), min(map(len, chosen)))
+        depth = next((k for k, names in enumerate(zip(*chosen)) if len(set(names)) > 1), min(map(len, chosen)) - 1)
         root = chosen[0][:depth]
     return " ".join(text for path, text, _ in pieces if path[: len(root)] == root)
 
