@@ -35,7 +35,7 @@ from flowcast.sources.tables import read_table
 RANK_GROUP = 50_000
 
 #: Chunks of text whose ids a worker remembers; the first ones that it meets, which are mostly common.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
