@@ -80,14 +80,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     sources = records.where(full).dropDuplicates(["record_id"])
     sources = sources.select(F.col("record_id").alias("source_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
-    joined = records.join(found, "record_id", "left").join(sources, "source_id", "left")
+    # Only revisits take part in the joins; all other records, and their bodies, stay where they are.
+    revisit = F.coalesce(F.col("kind") == "revisit", F.lit(False))
+    joined = records.where(revisit).join(found, "record_id", "left").join(sources, "source_id", "left")
+    kinds = dict(sources.dtypes)
+    others = records.where(~revisit).withColumns({c: F.lit(None).cast(kinds[c]) for c in ("source_id", "old", "old_body")})
+    joined = joined.unionByName(others)
     tag = lambda headers: F.regexp_replace(_header("etag", headers), r"^W/", "")
     same = F.when(tag("headers").isNotNull() & tag("old").isNotNull(), tag("headers") == tag("old")).otherwise(
         _header("last-modified") == _header("last-modified", "old")
     )
     outcome = (
         F.when(full, "full")
-        .when(~F.coalesce(F.col("kind") == "revisit", F.lit(False)), "other")
+        .when(~revisit, "other")
         .when(F.col("source_id").isNull(), "missing")
         .when(F.coalesce(same, F.lit(False)), "resolved")
         .otherwise("changed")
