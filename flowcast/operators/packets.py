@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.functions import in_subnet
+from flowcast.functions import in_subnet, parse_decimal
 
 DEFAULT_SUBNET = "10.0.0.0/24"
 ICMP = 1
@@ -106,3 +106,28 @@ def per_run_layout(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     splits a run too large for one task, so a hot run never lands on one writer.
     """
     return rows.hint("rebalance", *(keys or ["run_id"]))
+
+
+def host_conversations(packet_log: DataFrame) -> DataFrame:
+    """Packets and bytes each way between every two addresses of a run, with their first and last time.
+
+    ``ip_a`` is the smaller address as text. Rows without one of the addresses are left out; rows
+    with an unreadable time count, but have no part in the times.
+    """
+    ordered = F.col("src_ip") <= F.col("dst_ip")
+    rows = packet_log.where("src_ip is not null and dst_ip is not null").select(
+        "run_id",
+        F.least("src_ip", "dst_ip").alias("ip_a"),
+        F.greatest("src_ip", "dst_ip").alias("ip_b"),
+        ordered.alias("forth"),
+        F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("bytes"),
+        parse_decimal("virtual_timestamp").alias("t"),
+    )
+    return rows.groupBy("run_id", "ip_a", "ip_b").agg(
+        F.count_if("forth").alias("packets_ab"),
+        F.sum(F.when(F.col("forth"), F.col("bytes")).otherwise(0)).alias("bytes_ab"),
+        F.count_if(~F.col("forth")).alias("packets_ba"),
+        F.sum(F.when(F.col("forth"), 0).otherwise(F.col("bytes"))).alias("bytes_ba"),
+        F.min("t").alias("first_time"),
+        F.max("t").alias("last_time"),
+    )

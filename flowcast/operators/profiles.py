@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions import hashed_uniform
+from flowcast.operators.joins import stored_side
 
 # Where the walk starts and ends, as a fraction of the range above y_min.
 END_LEVEL = 0.3
@@ -162,3 +163,19 @@ def generate_profiles(specs: DataFrame, seed: int = 0) -> DataFrame:
     sampled = resample_spline(knots, intervals)
     bounds = specs.select("profile_id", "y_min", "y_max")
     return normalize_profile(sampled.join(bounds, "profile_id"), "y_min", "y_max")
+
+
+def captured_profiles(trimmed: DataFrame) -> DataFrame:
+    """Each run's share of packets in every second, as a load profile that can be replayed.
+
+    Silent seconds have weight 0. So has the closing second: profiles repeat with their largest
+    time as the period, where the sample of time 0 takes over.
+    """
+    counts = stored_side(trimmed.groupBy("run_id", F.floor("t").alias("second")).agg(F.count("*").alias("n")))
+    runs = counts.groupBy("run_id").agg(F.max("second").alias("last"), F.sum("n").alias("total"))
+    grid = runs.select("run_id", "total", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last") + 1)).alias("second"))
+    return grid.join(counts, ["run_id", "second"], "left").select(
+        F.col("run_id").alias("profile_id"),
+        F.col("second").cast("double").alias("t"),
+        (F.coalesce("n", F.lit(0)) / F.col("total")).alias("weight"),
+    )

@@ -27,14 +27,19 @@ def resolve_ports(packet_in: DataFrame, block_seq: int = BLOCK_SEQ) -> DataFrame
     partition exceeds ``2 * block_seq`` rows, however skewed the MACs are, and
     probe rows carry the message columns so nothing is joined back.
     """
-    events = packet_in.select("seq", "dpid", "src", "dst", "in_port")
+    learned = packet_in.select("dpid", F.col("src").alias("mac"), "seq", F.col("in_port").alias("port"))
+    return resolve_messages(learned, packet_in, block_seq)
+
+
+def resolve_messages(learned: DataFrame, messages: DataFrame, block_seq: int = BLOCK_SEQ) -> DataFrame:
+    """``resolve_ports`` for some messages only, given all ports learned as ``dpid, mac, seq, port``."""
     block = F.floor(F.col("seq") / F.lit(int(block_seq))).cast("long")
     no_long, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
-    learn = events.select(
-        "dpid", F.col("src").alias("mac"), "seq", F.lit(0).alias("kind"), F.col("in_port").alias("port"),
+    learn = learned.select(
+        "dpid", "mac", "seq", F.lit(0).alias("kind"), F.col("port").cast("long").alias("port"),
         no_text.alias("m_src"), no_text.alias("m_dst"), no_long.alias("m_in_port"),
     )
-    probe = events.select(
+    probe = messages.select(
         "dpid", F.col("dst").alias("mac"), "seq", F.lit(1).alias("kind"), no_long.alias("port"),
         F.col("src").alias("m_src"), F.col("dst").alias("m_dst"), F.col("in_port").alias("m_in_port"),
     )
@@ -66,3 +71,25 @@ def flow_rules(resolved: DataFrame) -> DataFrame:
         .groupBy("dpid", "in_port", "dst")
         .agg(F.max_by("out_port", "seq").alias("out_port"))
     )
+
+
+def last_messages(packet_in: DataFrame) -> DataFrame:
+    """The last message of each match ``(switch, in_port, dst)``."""
+    return packet_in.groupBy("dpid", "in_port", "dst").agg(F.max_by("src", "seq").alias("src"), F.max("seq").alias("seq"))
+
+
+def installed_rules(learned: DataFrame, last: DataFrame) -> DataFrame:
+    """The rules at the end of the log, from all learned ports and the last message of each match.
+
+    A learned address is never forgotten, so when a match's last message was flooded, all were:
+    the other messages need no lookup.
+    """
+    return resolve_messages(learned, last).filter(~F.col("flooded")).select("dpid", "in_port", "dst", "out_port")
+
+
+def stale_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Rules whose output port is not the one that the switch last learned for their destination."""
+    current = addresses.select("dpid", F.col("mac").alias("dst"), F.col("port").alias("current_port"))
+    return rules.join(current, ["dpid", "dst"]).where("out_port != current_port").select(
+        "dpid", "in_port", "dst", "out_port", "current_port"
+    )

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+from fractions import Fraction
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +83,52 @@ def topology_summary(nodes: DataFrame, links: DataFrame, order_col: str | None =
         "topology_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("hosts", "servers", "links", "switches", "latency_links")],
     )
+
+
+PATHS_SCHEMA = "topology_id string, host string, server string, latency_ms double, hops int"
+
+
+def _least_costs(start: str, links: dict) -> dict:
+    """The least cost from ``start`` to each node that it reaches; only switches pass traffic on."""
+    done, queue = {}, [(0, start)]
+    while queue:
+        cost, node = heapq.heappop(queue)
+        if node in done:
+            continue
+        done[node] = cost
+        if node == start or node.startswith("s"):
+            for other, step in links[node].items():
+                if other not in done:
+                    heapq.heappush(queue, (cost + step, other))
+    return done
+
+
+def _paths(key: tuple, hosts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    latency, hop = defaultdict(dict), defaultdict(dict)
+    for u, v, ms in zip(links["u"], links["v"], links["latency_ms"], strict=True):
+        # Exact sums, so that a path costs the same in both directions.
+        cost = Fraction(ms) if ms > 0 else Fraction(0)
+        for a, b in ((u, v), (v, u)):
+            latency[a][b] = min(cost, latency[a].get(b, cost))
+            hop[a][b] = 1
+    rows = []
+    for server in hosts.loc[hosts["is_server"], "node"]:
+        ms, hops = _least_costs(server, latency), _least_costs(server, hop)
+        for host in hosts["node"]:
+            if host != server:
+                cost = float(ms[host]) if host in ms else None
+                rows.append((key[0], host, server, cost, hops.get(host)))
+    out = pd.DataFrame(rows, columns=["topology_id", "host", "server", "latency_ms", "hops"])
+    return out.astype({"latency_ms": "float64", "hops": "Int32"})
+
+
+def server_paths(hosts: DataFrame, links: DataFrame) -> DataFrame:
+    """For each host and each other server of its topology, the least latency and the fewest links.
+
+    Links work both ways; those without a readable latency, or with a negative one, add nothing.
+    Both measures are null where no path exists. One task handles one topology, which is as large
+    as a single emulated network.
+    """
+    ends = links.where("u is not null and v is not null").select("topology_id", "u", "v", "latency_ms")
+    nodes = hosts.select("topology_id", "node", "is_server").groupBy("topology_id")
+    return nodes.cogroup(ends.groupBy("topology_id")).applyInPandas(_paths, PATHS_SCHEMA)

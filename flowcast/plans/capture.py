@@ -57,6 +57,11 @@ def capture_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.capture_validation_report(read_table(spark, root, "packet_log"))
 
 
+def host_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Who talked to whom in each run, in packets and bytes each way."""
+    return packets.host_conversations(read_table(spark, root, "packet_log"))
+
+
 def capture_csv_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The packet table written as capture CSV per run and read back as text.
 
@@ -161,3 +166,17 @@ SELECT run_id, total_rows, bad_time_rows, non_positive_rows, last_time_rows,
        total_rows - bad_time_rows - non_positive_rows - last_time_rows AS kept_rows, null_length_rows
 FROM counts
 """
+
+HOST_CONVERSATIONS_SQL = f"""
+WITH p AS (
+  SELECT run_id, src_ip, dst_ip, coalesce(length, 0) AS bytes, {_READABLE_TIME_SQL} AS t
+  FROM packet_log WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL
+)
+SELECT run_id, least(src_ip, dst_ip) AS ip_a, greatest(src_ip, dst_ip) AS ip_b,
+       count(*) FILTER (WHERE src_ip <= dst_ip) AS packets_ab,
+       CAST(coalesce(sum(bytes) FILTER (WHERE src_ip <= dst_ip), 0) AS BIGINT) AS bytes_ab,
+       count(*) FILTER (WHERE src_ip > dst_ip) AS packets_ba,
+       CAST(coalesce(sum(bytes) FILTER (WHERE src_ip > dst_ip), 0) AS BIGINT) AS bytes_ba,
+       min(t) AS first_time, max(t) AS last_time
+FROM p GROUP BY ALL
+"""

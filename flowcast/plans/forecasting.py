@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.model import scoring, training
 from flowcast.operators import cleaning, live, metrics, packets, series
+from flowcast.operators.joins import stored_side
 from flowcast.plans.series import BIN_SIZE, STREAM_BINS_SQL, TRAIN_FRACTION, WINDOW_SIZE
+from flowcast.schemas import PACKETS
 from flowcast.session import checkpoint_root, work_dir
 from flowcast.sources import dataset_store as store
+from flowcast.sources.captures import parse_captures, read_captures
 from flowcast.sources.tables import read_table, table_path
 
 
@@ -20,6 +20,14 @@ def _store_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/flowcast/datasets"
 
 
+def fingerprint(table: DataFrame) -> str:
+    """Changes when any file of ``table`` is added, removed or replaced; no column is read for it."""
+    meta = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(*meta).distinct()
+    row = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("x")).first()
+    return f"{row.n}-{row.x}"
+
+
 def dataset_params(source: str, bin_size: float, window_size: int, train_fraction: float) -> dict:
     return {
         "source": source,
@@ -38,11 +46,13 @@ def build_dataset(
     force_rebuild: bool = False,
     store_folder: str | None = None,
 ) -> str:
-    """Captures to a stored dataset (windows by split, scaler, parameters); reused when parameters match."""
+    """Captures to a stored dataset (windows by split, scaler, parameters); reused when parameters and files match."""
+    packet_log = read_table(spark, root, "packet_log")
     params = dataset_params(table_path(root, "packet_log"), bin_size, window_size, train_fraction)
+    params["files"] = fingerprint(packet_log)
 
     def build():
-        cleaned = cleaning.clean_timestamps(read_table(spark, root, "packet_log"))
+        cleaned = cleaning.clean_timestamps(packet_log)
         return series.prepare_dataset(cleaned, bin_size, window_size, train_fraction)
 
     return store.dataset_store(spark, store_folder or _store_folder(spark), build, params, force_rebuild)
@@ -136,8 +146,6 @@ def capture_to_dataset(spark: SparkSession, root: str) -> DataFrame:
     frames = read_table(spark, root, "frames")
     runs = read_table(spark, root, "runs")
     packets.per_run_layout(packets.capture_packets(frames, runs)).write.partitionBy("run_id").parquet(table)
-    from flowcast.schemas import PACKETS
-
     written = spark.read.schema(PACKETS).parquet(table)
     params = dataset_params(table, BIN_SIZE, WINDOW_SIZE, TRAIN_FRACTION)
 
@@ -156,8 +164,39 @@ def live_forecast_replay(spark: SparkSession, root: str) -> DataFrame:
     return live.forecast_closed_bins(closed, _model(spark, root), store.load_scaler(spark, folder))
 
 
-def dataset_key(params: dict) -> str:
-    return hashlib.sha1(json.dumps(params, sort_keys=True).encode()).hexdigest()[:12]
+def live_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the live forecaster per run, next to those of repeating the last closed bin."""
+    return metrics.live_accuracy(live_forecast_replay(spark, root))
+
+
+def forecast_next_minute(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve 5-second bins after each run, every forecast being fed back into the history."""
+    cleaned = cleaning.clean_timestamps(read_table(spark, root, "packet_log"))
+    bins = stored_side(series.dense_bins(cleaned, BIN_SIZE, trim_last=True, with_count=True))
+    segments = series.drop_short_segments(series.split_chronological(bins, TRAIN_FRACTION), WINDOW_SIZE)
+    return live.forecast_ahead(bins, _model(spark, root), series.fit_scaler(segments), 12, BIN_SIZE, WINDOW_SIZE)
+
+
+def dataset_from_captures(
+    spark: SparkSession,
+    folder: str,
+    bin_size: float = BIN_SIZE,
+    window_size: int = WINDOW_SIZE,
+    train_fraction: float = TRAIN_FRACTION,
+    multi_line: bool = True,
+) -> DataFrame:
+    """A folder of capture CSV files to a new stored dataset; returns its windows.
+
+    Files lie in the folder or one level below. Each call builds anew, so that new files count.
+    """
+    text = read_captures(spark, folder, multi_line)
+    params = dataset_params(folder, bin_size, window_size, train_fraction)
+
+    def build():
+        return series.prepare_dataset(cleaning.clean_timestamps(parse_captures(text)), bin_size, window_size, train_fraction)
+
+    stored = store.dataset_store(spark, _store_folder(spark), build, params, force_rebuild=True)
+    return store.load_windows(spark, stored)
 
 
 # Reference SQL (DuckDB, over the input tables as views). The forecaster runs as a
@@ -291,3 +330,13 @@ SELECT run_id, bin_start, bytes, target_bin, y_hat * rng + data_min AS predicted
 
 
 LIVE_FORECAST_REPLAY_SQL = _live_replay_sql()
+
+LIVE_FORECAST_ACCURACY_SQL = f"""
+WITH f AS (
+  SELECT *, lead(bytes) OVER (PARTITION BY run_id ORDER BY bin_start) AS actual FROM ({LIVE_FORECAST_REPLAY_SQL})
+)
+SELECT run_id, count(*) AS n, avg(abs(actual - predicted)) AS mae, sqrt(avg((actual - predicted) ** 2)) AS rmse,
+       100 * avg(abs(actual - predicted) / (abs(actual) + 1e-8)) AS mape,
+       avg(abs(actual - bytes)) AS repeat_mae, sqrt(avg(CAST(actual - bytes AS DOUBLE) ** 2)) AS repeat_rmse
+FROM f WHERE actual IS NOT NULL GROUP BY run_id
+"""

@@ -48,7 +48,19 @@ def switch_address_table(spark: SparkSession, root: str) -> DataFrame:
 
 def switch_flow_rules(spark: SparkSession, root: str) -> DataFrame:
     """The installed forwarding rules of every switch at the end of the log."""
-    return switches.flow_rules(switch_port_resolution(spark, root))
+    events = read_table(spark, root, "switch_events")
+    learned = events.select("dpid", F.col("src").alias("mac"), "seq", F.col("in_port").alias("port"))
+    return switches.installed_rules(learned, switches.last_messages(events))
+
+
+def stale_flow_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Installed rules that still send traffic to a port its destination has left."""
+    return switches.stale_rules(switch_flow_rules(spark, root), switch_address_table(spark, root))
+
+
+def topology_server_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Least latency and fewest links from every host to every server of its topology."""
+    return topology.server_paths(topology_hosts(spark, root), topology_links_classified(spark, root))
 
 
 # Reference SQL (DuckDB, over the input tables as views) for the queries above.
@@ -107,3 +119,9 @@ SWITCH_FLOW_RULES_SQL = f"""
 SELECT dpid, in_port, dst, arg_max(out_port, seq) AS out_port
 FROM ({SWITCH_PORT_RESOLUTION_SQL}) WHERE NOT flooded GROUP BY dpid, in_port, dst
 """
+
+STALE_FLOW_RULES_SQL = f"""
+SELECT r.dpid, r.in_port, r.dst, r.out_port, a.port AS current_port
+FROM ({SWITCH_FLOW_RULES_SQL}) r JOIN ({SWITCH_ADDRESS_TABLE_SQL}) a ON r.dpid = a.dpid AND r.dst = a.mac
+WHERE r.out_port <> a.port
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowcast.operators import profiles as prof
 from flowcast.operators import topology, workload
+from flowcast.plans import series
 from flowcast.session import work_dir
 from flowcast.sources import profiles_csv, request_log
 from flowcast.sources.tables import read_table
@@ -53,6 +54,15 @@ def profile_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None
     return profiles_csv.read_profiles(spark, out)
 
 
+def load_profile_from_captures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The load of each captured run as a profile for request generation, also written as profile CSV."""
+    out = out or work_dir(spark, "captured-profiles")
+    prof.captured_profiles(series.trim_last_timestamp(spark, root)).write.parquet(f"{out}/table")
+    table = spark.read.schema("profile_id string, t double, weight double").parquet(f"{out}/table")
+    profiles_csv.write_profiles(table, f"{out}/csv")
+    return table
+
+
 def _resampled(spark: SparkSession, root: str) -> DataFrame:
     return workload.resample_periodic(read_table(spark, root, "load_profiles"), read_table(spark, root, "scenarios"))
 
@@ -379,3 +389,12 @@ SELECT catalog_id, 'ftp', CAST(i AS INTEGER), NULL, ftp_files[i + 1].base_url, f
        ftp_files[i + 1].format, 'ftp://' || ftp_files[i + 1].base_url || ftp_files[i + 1].file_path
 FROM (SELECT catalog_id, ftp_files, unnest(range(len(ftp_files))) AS i FROM target_lists)
 """
+
+LOAD_PROFILE_FROM_CAPTURES_SQL = f"""
+WITH trimmed AS ({series.TRIM_LAST_TIMESTAMP_SQL}),
+runs AS (SELECT run_id, CAST(floor(max(t)) AS BIGINT) AS last, count(*) AS total FROM trimmed GROUP BY run_id),
+grid AS (SELECT run_id, total, unnest(range(0, last + 2)) AS s FROM runs),
+counts AS (SELECT run_id, CAST(floor(t) AS BIGINT) AS s, count(*) AS n FROM trimmed GROUP BY ALL)
+SELECT g.run_id AS profile_id, CAST(g.s AS DOUBLE) AS t, coalesce(c.n, 0) / g.total AS weight
+FROM grid g LEFT JOIN counts c ON g.run_id = c.run_id AND g.s = c.s
+"""

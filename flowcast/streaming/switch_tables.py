@@ -5,24 +5,20 @@ Address table: a streaming aggregation keeps ``max_by(in_port, seq)`` per
 micro-batch appends the keys it changed to an update log, written under the
 batch id so a replayed batch overwrites itself instead of repeating.
 
-Flow rules: a rule's match ``(dpid, in_port, dst)`` depends only on the
-messages of the group ``(dpid, mac = dst)`` - the probes of that MAC and the
-learns with it as source. Each micro-batch appends its messages to an event
-log, then recomputes the rules of just the groups it touched from the log (a
-semi-join, so untouched groups are never read again) and writes them as that
-batch's version. A group's current rules are those of the latest batch that
-touched it. Out-of-order messages are handled exactly because every touched
-group is replayed in ``seq`` order.
+Flow rules: a rule depends on the last message of its match and on the ports learned before
+it. Each micro-batch appends just these, so it never reads older messages; the rules are looked
+up when they are read. Messages out of order are handled exactly, as ``seq`` decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators import switches
 
-EVENTS_SCHEMA = "seq long, dpid long, src string, dst string, in_port long"
+LEARNED_SCHEMA = "dpid long, mac string, seq long, port long"
+LAST_SCHEMA = "dpid long, in_port long, dst string, src string, seq long"
 
 
 def _batch_path(folder: str, batch_id: int) -> str:
@@ -51,41 +47,19 @@ def read_address_table(spark: SparkSession, folder: str) -> DataFrame:
     return log.groupBy("dpid", "mac").agg(F.max_by("port", "seq").alias("port"))
 
 
-def write_flow_rule_versions(spark: SparkSession, log_folder: str, rules_folder: str):
-    """A ``foreachBatch`` writer: append the batch to the event log, then re-derive rules of touched groups."""
+def write_messages(learned_folder: str, last_folder: str):
+    """A ``foreachBatch`` writer: appends the ports a batch teaches and its last message of each match."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("seq", "dpid", "src", "dst", "in_port").write.mode("overwrite").parquet(_batch_path(log_folder, batch_id))
-        log = spark.read.schema(EVENTS_SCHEMA + ", batch_id long").parquet(log_folder).filter(F.col("batch_id") <= batch_id)
-        log = log.drop("batch_id")
-        touched = (
-            batch.select("dpid", F.col("src").alias("mac"))
-            .unionByName(batch.select("dpid", F.col("dst").alias("mac")))
-            .distinct()
-        )
-        # Messages that probe a touched MAC or teach it: enough to replay each touched group.
-        as_dst = log.join(touched, (log["dpid"] == touched["dpid"]) & (log["dst"] == touched["mac"]), "left_semi")
-        as_src = log.join(touched, (log["dpid"] == touched["dpid"]) & (log["src"] == touched["mac"]), "left_semi")
-        relevant = as_dst.unionByName(as_src).dropDuplicates(["seq"])
-        resolved = switches.resolve_ports(relevant)
-        probes = resolved.join(
-            touched.withColumnRenamed("mac", "dst"), ["dpid", "dst"], "left_semi"
-        )
-        rules = switches.flow_rules(probes)
-        # One marker row per touched group, so a group whose rules vanish is still versioned.
-        marked = touched.select(
-            "dpid", F.col("mac").alias("dst"), F.lit(None).cast("long").alias("in_port"), F.lit(None).cast("long").alias("out_port")
-        )
-        rules.select("dpid", "dst", "in_port", "out_port").unionByName(marked).write.mode("overwrite").parquet(
-            _batch_path(rules_folder, batch_id)
-        )
+        learned = batch.select("dpid", F.col("src").alias("mac"), "seq", F.col("in_port").alias("port"))
+        learned.write.mode("overwrite").parquet(_batch_path(learned_folder, batch_id))
+        switches.last_messages(batch).write.mode("overwrite").parquet(_batch_path(last_folder, batch_id))
 
     return write
 
 
-def read_flow_rules(spark: SparkSession, rules_folder: str) -> DataFrame:
-    """Current rules: per ``(dpid, dst)`` group, the rows of the latest batch that touched it."""
-    versions = spark.read.schema("dpid long, dst string, in_port long, out_port long, batch_id long").parquet(rules_folder)
-    latest = F.max("batch_id").over(Window.partitionBy("dpid", "dst"))
-    current = versions.withColumn("_latest", latest).filter(F.col("batch_id") == F.col("_latest"))
-    return current.filter(F.col("in_port").isNotNull()).select("dpid", "in_port", "dst", "out_port")
+def read_flow_rules(spark: SparkSession, learned_folder: str, last_folder: str) -> DataFrame:
+    """The current rules, looked up once from all that the stream has written."""
+    learned = spark.read.schema(LEARNED_SCHEMA).parquet(learned_folder)
+    last = spark.read.schema(LAST_SCHEMA).parquet(last_folder)
+    return switches.installed_rules(learned, switches.last_messages(last))
