@@ -1,8 +1,9 @@
 """Quality rules: counts within each text, and lines that a host repeats over its documents.
 
-All of it is column expressions and aggregations. Counting lines needs one shuffle of
-``(host, line, neighbour)`` keys, summed up in each task first. What comes of it, the lines
-above the limit, is small: a host has at most ``mean lines per document / share`` of them.
+All of it is column expressions and aggregations. Counting lines needs one shuffle of each
+text's line hashes, to find copies, and one of ``(host, line)`` counts, summed up in each task
+first. What comes of it, the lines above the limit, is small: a host has at most
+``mean lines per document / share`` of them.
 """
 
 from __future__ import annotations
@@ -32,20 +33,20 @@ def _has_word(line: Column) -> Column:
     return F.ltrim(line, F.lit(BLANKS)) != ""
 
 
-def frequent_lines(docs: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+def frequent_lines(docs: DataFrame, space: Workspace, max_share: float, min_documents: int) -> DataFrame:
     """``(host, lines)``: hashes of the lines that stand in too many of a host's documents.
 
-    ``docs`` has ``host`` and ``text``. A line counts once for each different line before it,
-    so that copies of one document, however many, don't turn its lines into boilerplate.
+    ``docs`` has ``host`` and ``text``. Rows of a host with the same text are one document, so
+    that copies, however many, don't turn its lines into boilerplate.
     """
-    lines = docs.select("host", F.transform(F.filter(F.split("text", "\n"), _has_word), line_hash).alias("lines"))
-    pairs = F.transform("lines", lambda x, i: F.struct(x.alias("line"), F.when(i > 0, F.get("lines", i - 1)).otherwise(0).alias("before")))
-    # The inner explode would work out the lines once more, to leave out empty texts first.
-    seen = lines.select("host", F.explode_outer(F.array_distinct(pairs)).alias("x")).where("x is not null").groupBy("host", "x.line", "x.before").agg(F.lit(1).alias("n"))
-    counts = seen.groupBy("host", "line").agg(F.count("*").alias("n"))
-    sizes = docs.groupBy("host").agg(F.count("*").alias("documents"))
-    often = (F.col("n") >= min_documents) & (F.col("n") > max_share * F.col("documents"))
-    return counts.join(sizes, "host").where(often).groupBy("host").agg(F.collect_list("line").alias("lines"))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_word), line_hash))
+    texts = docs.select("host", F.xxhash64("text").alias("copy"), lines.alias("lines")).groupBy("host", "copy").agg(F.first("lines").alias("lines"))
+    # A null stands for the document itself, so that one pass counts lines and documents.
+    counts = texts.select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "lines")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    counts = space.keep(counts.where((F.col("n") >= min_documents) | F.col("line").isNull()), "line-counts")
+    sizes = counts.where("line is null").select("host", F.col("n").alias("documents"))
+    often = counts.where("line is not null").join(sizes, "host").where(F.col("n") > max_share * F.col("documents"))
+    return often.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def _repeated_words(docs: DataFrame, words: str) -> DataFrame:
@@ -82,7 +83,7 @@ def quality_rules(
 
     ``base_failed`` marks texts with fewer than 50 words, or with more than half of the words
     in repeated three-word windows. Lines that stand in more than ``max_share`` of a host's
-    documents, and in ``min_documents`` at least, are removed from ``clean_text``. A document
+    different documents, and in ``min_documents`` at least, are removed from ``clean_text``. A document
     that keeps less than ``min_left`` of its words is depleted. ``kept`` is false for both.
 
     A null or empty text has no words and fails. Null hosts are one host. A repeated row is
@@ -93,7 +94,7 @@ def quality_rules(
     host = F.coalesce(F.col(host_col).cast("string"), F.lit("\0"))
     row = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
     docs = docs.select(row, F.col(id_col).alias("doc_id"), host.alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
-    often = space.keep(frequent_lines(docs, max_share, min_documents), "frequent-lines")
+    often = space.keep(frequent_lines(docs, space, max_share, min_documents), "frequent-lines")
 
     docs = docs.join(often.withColumnRenamed("lines", "often"), "host", "left").withColumn("words", blank_words(F.col("text")))
     docs = _repeated_words(docs, "words").withColumn("full", F.filter(F.split("text", "\n"), _has_word))

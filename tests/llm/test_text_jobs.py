@@ -125,6 +125,13 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert all(found[i].clean_text == body[i] and found[i].kept for i in range(40))
 
 
+def test_lines_with_the_same_neighbours_in_each_document_are_removed(spark):
+    body = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(60)]
+    rows = [(i, f"First notice\nSecond notice\n{body[i]}" if i < 12 else body[i], "h") for i in range(40)] + [(100 + k, f"{body[50]}\nA line of copies", "h") for k in range(30)]
+    found = {r.doc_id: r.clean_text for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_share=0.25).collect()}
+    assert all(found[i] == body[i] for i in range(40)) and all(found[100 + k] == f"{body[50]}\nA line of copies" for k in range(30))
+
+
 def test_repeated_lines(docs, rows):
     lines = {i: [x for x in (t or "").split("\n") if spaced(x)] for i, t in rows}
     first = {}
