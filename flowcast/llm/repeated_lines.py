@@ -1,10 +1,11 @@
-"""Runs of lines that repeat an earlier run, found by prefix doubling over the corpus's line sequences.
+"""Runs of lines that repeat an earlier run, found by widening windows over the corpus's line sequences.
 
-Every line starts as a hash. One step pairs the ranks at a position and a span further on,
-so ranks for windows of one line become ranks for two, four and so on. Windows that stand
-only once are dropped at each step, as they can't begin a longer repeat. Equal ranks mark
-an interval of the suffix order whose members share that many lines. A repeated run of at
-least ``min_lines`` is the union of its windows of that length, so doubling stops there.
+Every line starts as a hash. One step pairs the ranks at a line and at the next one, so ranks
+for windows of one line become ranks for two, three and so on. No length is left out, as a
+short run counts too if it has many words. Windows that stand only once are dropped at each
+step, as they can't begin a longer repeat. Equal ranks mark an interval of the suffix order
+whose members share that many lines. A repeated run of at least ``min_lines`` is the union of
+its windows of that length, so widening stops there.
 
 Ranks are hashes rather than places in a sorted order: all that the intervals need is that
 equal windows have equal ranks, and no step has to number the whole corpus.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.llm.quality import BLANKS
+from flowcast.llm.quality import BLANKS, blank_words
 from flowcast.llm.workspace import Workspace
 from flowcast.sources.tables import read_table
 
@@ -26,17 +27,28 @@ def _repeated(windows: DataFrame) -> DataFrame:
     return windows.join(ranks, "rank", "left_semi")
 
 
-def _widened(windows: DataFrame, step: int) -> DataFrame:
-    """Windows that reach ``step`` lines further, made of two that stand ``step`` lines apart."""
-    later = windows.select("row", (F.col("line") - step).alias("line"), F.col("rank").alias("next"))
-    return windows.join(later, ["row", "line"]).select("id", "row", "line", F.xxhash64("rank", "next").alias("rank"))
+def _widened(windows: DataFrame) -> DataFrame:
+    """Windows that reach one line further, made of two that begin on neighbouring lines."""
+    later = windows.select("row", (F.col("line") - 1).alias("line"), F.col("rank").alias("next"), F.col("words").alias("rest"))
+    words = (F.col("own") + F.col("rest")).alias("words")
+    return windows.join(later, ["row", "line"]).select("id", "row", "line", F.xxhash64("rank", "next").alias("rank"), "own", words)
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _copied(windows: DataFrame, length: int) -> DataFrame:
+    """``(row, line)`` of all lines in windows of ``length`` lines that stand earlier, without overlap."""
+    place = F.struct("id", "row", "line")
+    first = windows.groupBy("rank").agg(F.min(place).alias("first"))
+    apart = (F.col("first.row") != F.col("row")) | (F.col("first.line") + length <= F.col("line"))
+    copies = windows.join(first, "rank").where((F.col("first") < place) & apart)
+    return copies.select("row", F.explode(F.sequence("line", F.col("line") + (length - 1))).alias("line"))
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", max_words: int = 50) -> DataFrame:
     """``(doc_id, n_lines, n_removed, clean_text, row)`` for every ``row`` of ``docs``.
 
-    A line is removed if it belongs to a run of at least ``min_lines`` lines that stands
-    earlier in the corpus, in a smaller id or further up in the same text without overlap.
+    A line is removed if it belongs to a run of at least ``min_lines`` lines, or of more than
+    ``max_words`` words, that stands earlier in the corpus, in a smaller id or further up in
+    the same text without overlap.
     Lines without words don't count and don't interrupt a run; they leave with the run.
     ``clean_text`` is the text as given where nothing was removed.
 
@@ -50,17 +62,13 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "do
     lines = lambda text: F.filter(F.split(text, "\n"), lambda x: F.ltrim(x, F.lit(BLANKS)) != "")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), lines(F.col(text_col)).alias("lines"))
     hashed = texts.select("id", "row", F.posexplode_outer("lines").alias("line", "text")).where("line is not null")
-    hashed = hashed.select("id", "row", "line", F.xxhash64("text").alias("rank"))
-    windows, reach = space.keep(_repeated(hashed).distinct(), "windows-1"), 1
-    while reach < min_lines:
-        step = min(reach, min_lines - reach)
-        windows, reach = space.keep(_repeated(_widened(windows, step)), f"windows-{reach + step}"), reach + step
-
-    place = F.struct("id", "row", "line")
-    first = windows.groupBy("rank").agg(F.min(place).alias("first"))
-    apart = (F.col("first.row") != F.col("row")) | (F.col("first.line") + min_lines <= F.col("line"))
-    copies = windows.join(first, "rank").where((F.col("first") < place) & apart)
-    gone = copies.select("row", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line"))
+    words = F.size(blank_words(F.col("text")))
+    windows = hashed.select("id", "row", "line", F.xxhash64("text").alias("rank"), words.alias("own"), words.alias("words"))
+    windows = space.keep(_repeated(windows).distinct(), "windows-1")
+    gone = _copied(windows if min_lines == 1 else windows.where(F.col("words") > max_words), 1)
+    for length in range(2, min_lines + 1):
+        windows = space.keep(_repeated(_widened(windows)), f"windows-{length}")
+        gone = gone.unionByName(_copied(windows if length == min_lines else windows.where(F.col("words") > max_words), length))
     gone = space.keep(gone.groupBy("row").agg(F.collect_set("line").alias("gone")), "removed")
 
     given = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("given"), F.xxhash64(id_col, text_col).alias("row"))

@@ -134,21 +134,29 @@ def test_lines_with_the_same_neighbours_in_each_document_are_removed(spark):
 
 def test_repeated_lines(docs, rows):
     lines = {i: [x for x in (t or "").split("\n") if spaced(x)] for i, t in rows}
+    runs = lambda own: ((k, tuple(own[k : k + n])) for n in (1, 2, 3) for k in range(len(own) - n + 1) if n == 3 or len(spaced(" ".join(own[k : k + n]))) > 50)
     first = {}
     for i in sorted(lines):
-        for k in range(len(lines[i]) - 2):
-            first.setdefault(tuple(lines[i][k : k + 3]), (i, k))
+        for k, run in runs(lines[i]):
+            first.setdefault(run, (i, k))
     expected = {}
     for i, own in lines.items():
         gone = set()
-        for k in range(len(own) - 2):
-            at = first[tuple(own[k : k + 3])]
-            if at < (i, k) and (at[0] != i or at[1] + 3 <= k):
-                gone |= {k, k + 1, k + 2}
+        for k, run in runs(own):
+            at = first[run]
+            if at < (i, k) and (at[0] != i or at[1] + len(run) <= k):
+                gone |= set(range(k, k + len(run)))
         expected[i] = (len(own), len(gone))
     assert {r.doc_id: (r.n_lines, r.n_removed) for r in remove_repeated_lines(docs).collect()} == expected
 
 
+def test_long_passages_on_one_or_two_lines_are_removed(spark):
+    long, half, short = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 51), ("b", 26), ("c", 50)))
+    texts = [f"{long}\n{half}\n{half} more\n{short}", long, f"own\n{half}\n{half} more", short, half, f"{half} more\n{half}"]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.clean_text for r in found} == dict(enumerate(texts)) | {1: "", 2: "own"}
+
+
 def test_passage_matches(spark, docs, rows):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
     items = [(1, " ".join(words(rows[5][1])[2:16])), (2, "one"), (3, None), (4, "never seen before"), (None, "a b"), (5, rows[62][1][40:160])]
