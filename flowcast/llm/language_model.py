@@ -2,14 +2,17 @@
 
 1. All training words are counted exactly. Words with at least one in 2**20 tokens are
    frequent; there can be no more than 2**20 of them, so they are sent to every worker.
-2. Pairs that begin with a frequent word and make up at least one in 2**24 tokens go into
-   the filter, of which there can be no more than 2**24. A pair of count c is entered once
-   for each power of two up to c. To read a count, a worker probes for one power after
-   another until one is missing.
-3. A pair's probability is its discounted share of the first word's count, plus what that
-   word's entered pairs leave over times the second word's own probability. This is mixed
-   with the second word's own probability.
-4. Rare words look up their exact counts where those are kept. Each has less than one in
+2. All pairs go into the filter, which has one segment for each bucket of pairs. A pair of
+   count c is entered once for each power of two up to c. To read a count, one power after
+   another is probed until one is missing.
+3. Pairs that begin with a frequent word and make up at least one in 2**24 tokens, of which
+   there can be no more than 2**24, have segments of their own that are sent to every worker.
+   Tokens whose pair isn't among them are sent to the bucket of their pair instead, or to
+   that of the first word if it is rare, where its count is known as well.
+4. A pair's probability is its discounted share of the first word's count, plus what that
+   word's pairs leave over times the second word's own probability. This is mixed with the
+   second word's own probability.
+5. Rare words look up their exact counts where those are kept. Each has less than one in
    2**20 tokens, so no lookup group is large.
 """
 
@@ -27,7 +30,7 @@ from flowcast.llm.hashing import mix, text_runs, word_hashes
 from flowcast.llm.workspace import Workspace
 from flowcast.sources.tables import read_table
 
-FREQUENT, ENTERED = 2**-20, 2**-24
+FREQUENT, COMMON = 2**-20, 2**-24
 BITS_PER_ENTRY, PROBES = 12, 6
 DISCOUNT, PAIR_WEIGHT = 0.75, 0.5
 
@@ -57,6 +60,19 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
+def _placed(pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Pairs after frequent words, marked with the place of that word."""
+    return (pairs & ~np.uint64((1 << 20) - 1)) | at.astype(np.uint64)
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket of ``keys`` that isn't empty, and where its keys stand."""
+    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(keys) else ():
+        yield int(bucket[p[0]]), p
+
+
 def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key stands in ``sorted_keys``, and whether it does."""
     if not len(sorted_keys):
@@ -66,11 +82,15 @@ def _places(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _count(buckets: int, frequent: Broadcast | None = None):
-    """Counts of all words, or of the pairs after a frequent word, summed up for each batch."""
+    """Counts of all words, or of all pairs, summed up for each batch.
+
+    Pairs after a rare word are dealt by that word, to buckets from ``buckets`` on. Their keys
+    are the word and the pair, one after the other, once for each time they occur.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, after_rare = [], []
             for _, tokens, starts in _tokens(batch.column(0)):
                 if frequent is None:
                     found.append(tokens)
@@ -80,8 +100,9 @@ def _count(buckets: int, frequent: Broadcast | None = None):
                 second = np.flatnonzero(follows)
                 at, known = _places(frequent.value[0], tokens[second - 1])
                 # The history's place fills the low 20 bits, so that its share can be summed up later.
-                pairs = _pair(tokens[second - 1], tokens[second])[known]
-                found.append((pairs & ~np.uint64((1 << 20) - 1)) | at[known].astype(np.uint64))
+                pairs = _pair(tokens[second - 1], tokens[second])
+                found.append(_placed(pairs[known], at[known]))
+                after_rare.append(np.stack([tokens[second - 1][~known], pairs[~known]], axis=1))
             keys, counts = np.unique(np.concatenate(found), return_counts=True) if found else ((), ())
             if len(keys):
                 bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
@@ -93,6 +114,11 @@ def _count(buckets: int, frequent: Broadcast | None = None):
                     pa.array([counts[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
                 )
                 yield pa.RecordBatch.from_arrays(list(columns), ["bucket", "keys", "counts"])
+            pairs = np.concatenate(after_rare) if after_rare else np.zeros((0, 2), dtype=np.uint64)
+            if len(pairs):
+                parts = [(k + buckets, pairs[p].tobytes(), b"") for k, p in _dealt(pairs[:, 0], buckets)]
+                columns = (pa.array(x, t) for x, t in zip(zip(*parts), (pa.int32(), pa.binary(), pa.binary())))
+                yield pa.RecordBatch.from_arrays(list(columns), ["bucket", "keys", "counts"])
 
     return run
 
@@ -133,22 +159,40 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) ->
         yield ((a + np.uint64(k) * b) >> np.uint64(8)) % np.asarray(size, dtype=np.uint64)
 
 
-def _enter(least: float):
-    """One segment of the filter for each bucket, and how much of each first word's count it holds."""
+def _segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
+    """A segment of the filter that holds each key at all levels up to its own."""
+    entries = np.repeat(np.arange(len(keys)), levels + 1)
+    level = np.arange(len(entries)) - np.repeat(np.cumsum(levels + 1) - levels - 1, levels + 1)
+    segment = np.zeros(8 * (1 + len(entries) * BITS_PER_ENTRY // 8), dtype=bool)
+    for bit in _bits(keys[entries], level, len(segment)):
+        segment[bit.astype(np.int64)] = True
+    return np.packbits(segment).tobytes()
+
+
+def _enter(buckets: int, least: float):
+    """The segments of each bucket, and how much of each first word's count its pairs hold.
+
+    ``bits`` has the pairs of ``least`` tokens or more after frequent words, ``tail`` all others.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        keys, counts = _total(table)
-        keys, counts = keys[counts >= least], counts[counts >= least]
-        levels = np.floor(np.log2(counts)).astype(np.int64)
-        entries = np.repeat(np.arange(len(keys)), levels + 1)
-        level = np.arange(len(entries)) - np.repeat(np.cumsum(levels + 1) - levels - 1, levels + 1)
-        segment = np.zeros(8 * (1 + len(entries) * BITS_PER_ENTRY // 8), dtype=bool)
-        for bit in _bits(keys[entries], level, len(segment)):
-            segment[bit.astype(np.int64)] = True
-        held = np.bincount((keys & np.uint64((1 << 20) - 1)).astype(np.int64), 2.0**levels - DISCOUNT)
-        first = np.flatnonzero(held).astype(np.int32)
-        columns = {"bucket": table.column("bucket")[:1], "bits": [np.packbits(segment).tobytes()]}
-        return pa.table(columns | {"first": [first.tobytes()], "held": [held[first].tobytes()]})
+        bucket = table.column("bucket")[:1]
+        if bucket[0].as_py() >= buckets:
+            pairs = _array(table, "keys", np.uint64).reshape(-1, 2)
+            keys, at, counts = np.unique(pairs[:, 1], return_index=True, return_counts=True)
+            levels = np.floor(np.log2(counts)).astype(np.int64)
+            first, each = np.unique(pairs[at, 0], return_inverse=True)
+            held, total = np.bincount(each, 2.0**levels - DISCOUNT), np.bincount(each, counts)
+            bits, tail = b"", _segment(keys, levels)
+        else:
+            keys, counts = _total(table)
+            levels, common = np.floor(np.log2(counts)).astype(np.int64), counts >= least
+            held = np.bincount((keys & np.uint64((1 << 20) - 1)).astype(np.int64), 2.0**levels - DISCOUNT)
+            first, total = np.flatnonzero(held).astype(np.int32), np.zeros(0)
+            held = held[first]
+            bits, tail = _segment(keys[common], levels[common]), _segment(keys[~common], levels[~common])
+        columns = {"bucket": bucket, "bits": [bits], "tail": [tail], "first": [first.tobytes()]}
+        return pa.table(columns | {"held": [held.tobytes()], "total": [total.astype(np.float64).tobytes()]})
 
     return run
 
@@ -176,14 +220,41 @@ class PairFilter:
         return out
 
 
-def _score(model: Broadcast, buckets: int):
+def _mixed(seen: np.ndarray, count: np.ndarray, left: np.ndarray, single: np.ndarray, often: np.ndarray, mass: float) -> np.ndarray:
+    """Log probabilities of words after a word of ``count``; for rare words in no pair, without their own probability."""
+    rest = 1 - PAIR_WEIGHT + PAIR_WEIGHT * left
+    share = np.where(seen > 0, PAIR_WEIGHT * (seen - DISCOUNT) / count, 0)
+    single_p = np.where(often, single, seen + 0.5) / mass
+    return np.log10(np.where(often | (seen > 0), share + rest * single_p, rest))
+
+
+def _sums(docs: np.ndarray, buckets: int) -> Iterator[dict]:
+    part = docs["row"] % buckets
+    order = np.argsort(part, kind="stable")
+    for p in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(docs) else ():
+        yield {"kind": 0, "bucket": int(part[p[0]]), "sums": docs[p].tobytes()}
+
+
+def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, flags: np.ndarray, row: np.ndarray, buckets: int) -> Iterator[dict]:
+    """Questions dealt by ``by``, each bucket's in the order of their rows."""
+    for bucket, p in _dealt(by, buckets):
+        p = p[np.argsort(row[p], kind="stable")]
+        asking, per = np.unique(row[p], return_counts=True)
+        question = {"keys": keys[p].tobytes(), "flags": flags[p].tobytes(), "rows": asking.tobytes(), "per": per.astype(np.uint32).tobytes()}
+        yield {"kind": kind, "bucket": bucket + shift} | question
+
+
+_PART_SCHEMA = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "flags", "rows", "per", "sums"))])
+
+
+def _score(model: Broadcast, buckets: int, least: float):
     """Sums over the tokens that a worker can score alone, and questions about the rare words of the rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts, left, pairs, mass = model.value
         for batch in batches:
             ids, rows, learn = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 2))
-            docs, asks = np.zeros(batch.num_rows, dtype=_DOC), []
+            docs, asks, pair_asks = np.zeros(batch.num_rows, dtype=_DOC), [], []
             docs["row"], docs["held_out"], docs["null"] = rows, ~learn.astype(bool), batch.column(0).is_null().to_numpy(zero_copy_only=False)
             docs["id"] = np.where(docs["null"], 0, ids).astype(np.int64)
             for first, tokens, starts in _tokens(batch.column(3)):
@@ -191,35 +262,65 @@ def _score(model: Broadcast, buckets: int):
                 at, often = _places(words, tokens)
                 single = np.where(often, counts[at] if len(counts) else 0, 0) + 0.5
                 before, after = np.concatenate(([0], at[:-1])), np.concatenate(([False], often[:-1]))
-                after[starts[:-1]] = False
+                follows = np.ones(len(tokens), dtype=bool)
+                follows[starts[:-1]] = False
+                after &= follows
                 seen, key = np.zeros(len(tokens)), np.flatnonzero(after)
-                seen[key] = pairs.counts((_pair(tokens[key - 1], tokens[key]) & ~np.uint64((1 << 20) - 1)) | before[key].astype(np.uint64))
-                rest = np.where(after, 1 - PAIR_WEIGHT + PAIR_WEIGHT * left[before], 1.0)
-                share = np.where(seen > 0, PAIR_WEIGHT * (seen - DISCOUNT) / np.where(after, counts[before], 1), 0)
-                single_p = np.where(often, single, np.maximum(seen, 0) + 0.5) / mass
-                alone = often | (seen > 0)
-                score = np.log10(np.where(alone, share + rest * single_p, rest))
+                seen[key] = pairs.counts(_placed(_pair(tokens[key - 1], tokens[key]), before[key]))
+                # Lower counts aren't in these segments, so they would be false hits.
+                seen[seen < 2.0 ** np.floor(np.log2(least))] = 0
+                elsewhere = follows & ~after if least == 1 else follows & (seen == 0)
+                count, over = (np.where(after, x[before] if len(x) else 1, 1) for x in (counts, left))
+                score = np.where(elsewhere, 0, _mixed(seen, count, over, single, often, mass))
                 base = np.where(often, np.log10(single / mass), 0)
                 docs["tokens"][own] = np.diff(starts)
                 docs["known"][own] = np.add.reduceat(often.astype(np.int64), starts[:-1])
                 docs["base"][own] = np.add.reduceat(base, starts[:-1])
                 docs["score"][own] = np.add.reduceat(score, starts[:-1])
-                rare = np.flatnonzero(~often)
-                asks.append((tokens[rare], alone[rare], np.searchsorted(starts, rare, side="right") - 1 + first))
-            out = []
-            part = rows % buckets
-            order = np.argsort(part, kind="stable")
-            for p in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                out.append({"kind": 0, "bucket": int(part[p[0]]), "sums": docs[p].tobytes()})
-            keys, alone, row = (np.concatenate(x) for x in zip(*asks))
-            bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(keys) else ():
-                asking, per = np.unique(row[p], return_counts=True)
-                question = {"keys": keys[p].tobytes(), "flags": alone[p].tobytes(), "rows": rows[asking].tobytes(), "per": per.astype(np.uint32).tobytes()}
-                out.append({"kind": 1, "bucket": int(bucket[p[0]])} | question)
-            schema = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "flags", "rows", "per", "sums"))])
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+                row = np.repeat(rows[own], np.diff(starts))
+                rare, far = np.flatnonzero(~often & ~elsewhere), np.flatnonzero(elsewhere)
+                asks.append((tokens[rare], seen[rare] > 0, row[rare]))
+                pair = np.stack([tokens[far - 1], tokens[far]], axis=1)
+                by = np.where(after[far], _placed(_pair(pair[:, 0], pair[:, 1]), before[far]), pair[:, 0])
+                pair_asks.append((by, pair, after[far], row[far]))
+            out = list(_sums(docs, buckets))
+            if asks:
+                keys, alone, row = (np.concatenate(x) for x in zip(*asks))
+                out += _questions(1, 0, keys, keys, alone, row, buckets)
+                by, pair, after, row = (np.concatenate(x) for x in zip(*pair_asks))
+                for own, shift in ((after, 0), (~after, buckets)):
+                    out += _questions(2, shift, by[own], pair[own], after[own], row[own], buckets)
+            yield pa.RecordBatch.from_pylist(out, schema=_PART_SCHEMA)
+
+    return run
+
+
+def _look_up_pairs(model: Broadcast, buckets: int):
+    """Sums for each document over the pairs of a bucket, and questions about their rare second words."""
+
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        words, counts, left, _, mass = model.value
+        pair = _array(asked, "keys", np.uint64).reshape(-1, 2)
+        if not len(pair):
+            return _PART_SCHEMA.empty_table()
+        rows = np.repeat(_array(asked, "rows", np.int64), _array(asked, "per", np.uint32))
+        keys = _pair(pair[:, 0], pair[:, 1])
+        if _array(asked, "flags", bool)[0]:
+            total, (before, known) = counts, _places(words, pair[:, 0])
+            keys = _placed(keys, before)
+        else:
+            total, (before, known) = _array(held, "total", np.float64), _places(_array(held, "first", np.uint64), pair[:, 0])
+            left = np.clip(1 - _array(held, "held", np.float64) / total, 0, 1)
+        count, over = (np.where(known, x[before] if len(x) else 1, 1) for x in (total, left))
+        seen = np.where(known, PairFilter({0: b"".join(held.column("tail").to_pylist()) or b"\0"}, 1).counts(keys), 0)
+        at, often = _places(words, pair[:, 1])
+        single = np.where(often, counts[at] if len(counts) else 0, 0) + 0.5
+        own, each = np.unique(rows, return_inverse=True)
+        docs = np.zeros(len(own), dtype=_DOC)
+        docs["row"], docs["score"] = own, np.bincount(each, _mixed(seen, count, over, single, often, mass), len(own))
+        rare = ~often
+        out = [*_sums(docs, buckets), *_questions(1, 0, pair[rare, 1], pair[rare, 1], seen[rare] > 0, rows[rare], buckets)]
+        return pa.Table.from_pylist(out, schema=_PART_SCHEMA)
 
     return run
 
@@ -251,8 +352,10 @@ def _finish(table: pa.Table) -> pa.Table:
     docs, rare = sums[own].copy(), sums[~own]
     keys, each = np.unique(rare["row"], return_inverse=True)
     at, asked = _places(keys, docs["row"])
+    # Repeated rows ask the same questions, so each gets its share of the answers.
+    _, copy, copies = np.unique(docs["row"], return_inverse=True, return_counts=True)
     for column in ("known", "base", "score") if len(keys) else ():
-        docs[column] += np.where(asked, np.bincount(each, rare[column], len(keys))[at], 0).astype(docs[column].dtype)
+        docs[column] += np.where(asked, np.bincount(each, rare[column], len(keys))[at] / copies[copy], 0).astype(docs[column].dtype)
     columns = {"doc_id": pa.array(docs["id"], mask=docs["null"]), "held_out": docs["held_out"]}
     return pa.table(columns | {"n_tokens": docs["tokens"], "n_known": docs["known"], "base_score": docs["base"], "score": docs["score"]})
 
@@ -284,16 +387,19 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     often, counts = often[order], counts[order]
 
     frequent = spark.sparkContext.broadcast((often,))
-    pairs = training.mapInArrow(_count(buckets, frequent), _COUNTS).groupBy("bucket")
-    pairs = space.keep(pairs.applyInArrow(_enter(max(1, tokens * ENTERED)), "bucket int, bits binary, first binary, held binary"), "pairs")
+    pairs, least = training.mapInArrow(_count(buckets, frequent), _COUNTS).groupBy("bucket"), max(1, tokens * COMMON)
+    pairs = space.keep(pairs.applyInArrow(_enter(buckets, least), "bucket int, bits binary, tail binary, first binary, held binary, total binary"), "pairs")
     segments, held = {}, np.zeros(len(often))
-    for bucket, bits, first, share in pairs.toLocalIterator():
+    for bucket, bits, first, share in pairs.where(F.col("bucket") < buckets).select("bucket", "bits", "first", "held").toLocalIterator():
         segments[bucket] = bytes(bits)
         held[np.frombuffer(first, np.int32)] += np.frombuffer(share)
     left, mass = np.clip(1 - held / np.maximum(counts, 1), 0, 1), tokens + 0.5 * (distinct + 1)
     model = spark.sparkContext.broadcast((often, counts, left, PairFilter(segments, buckets), mass))
 
-    parts = space.keep(texts.mapInArrow(_score(model, buckets), _PARTS), "parts")
+    parts = space.keep(texts.mapInArrow(_score(model, buckets, least), _PARTS), "parts")
+    asked = parts.where("kind = 2").select("bucket", "keys", "flags", "rows", "per").groupBy("bucket")
+    tails = pairs.select("bucket", "tail", "first", "held", "total").groupBy("bucket")
+    parts = parts.where("kind < 2").unionByName(space.keep(asked.cogroup(tails).applyInArrow(_look_up_pairs(model, buckets), _PARTS), "pair-parts"))
     asked = parts.where("kind = 1").select("bucket", "keys", "flags", "rows", "per").groupBy("bucket")
     rare = asked.cogroup(words.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(_look_up(buckets, mass), "bucket int, sums binary")
     sums = parts.where("kind = 0").select("bucket", "sums").unionByName(rare)

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flowcast.llm import language_model
 from flowcast.llm.components import connected_components
 from flowcast.llm.contamination import covered_words, passage_matches
 from flowcast.llm.language_model import score_texts
@@ -196,6 +197,39 @@ def test_language_model(docs, rows):
         assert r.score < 0 and r.held_out == (r.doc_id % 5 == 1)
 
 
+@pytest.mark.parametrize("frequent, common", [(2**-20, 2**-24), (0.002, 2**-24), (0.002, 0.001), (2.0, 2.0)])
+def test_language_model_keeps_all_pairs_at_any_size(monkeypatch, docs, rows, frequent, common):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "COMMON", common)
+    tokens = {i: [*spaced(lowered(t)), None] for i, t in rows}
+    learned = [x for i, x in tokens.items() if i % 5 != 1]
+    counts, pairs = Counter(x for own in learned for x in own), Counter(p for own in learned for p in zip(own, own[1:]))
+    mass, held = counts.total() + 0.5 * (len(counts) + 1), Counter()
+    power = {p: 2 ** (n.bit_length() - 1) for p, n in pairs.items()}
+    for (first, _), n in power.items():
+        held[first] += n - 0.75
+
+    def log_p(first, second):
+        n, seen = counts[first], power.get((first, second), 0)
+        often = counts[second] >= max(1, counts.total() * frequent)
+        single = (counts[second] if often or not seen else seen) + 0.5
+        return math.log10((0.5 * (seen - 0.75) / n if seen else 0) + (0.5 + 0.5 * (1 - held[first] / n) if n else 1) * single / mass)
+
+    near = []
+    for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect():
+        own = tokens[r.doc_id]
+        expected = math.log10((counts[own[0]] + 0.5) / mass) + sum(map(log_p, own, own[1:]))
+        near.append(abs(r.score / expected - 1))
+    # The filter reads a few counts in a thousand too high, so about a third of these texts, of 100 words or so, are off by one word.
+    assert len(near) == len(rows) and sorted(near)[len(rows) // 2] < 1e-9 and max(near) < 0.05
+
+
+def test_language_model_scores_repeated_rows_alike(spark):
+    docs = spark.createDataFrame([(1, "a b c a b"), (2, "x y a"), (2, "x y a")], "doc_id long, text string")
+    once, twice = (score_texts(d, F.col("doc_id") == 1).where("doc_id = 2").collect() for d in (docs.distinct(), docs))
+    assert twice == once * 2
+
+
 def test_packing(spark, docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizers = pytest.importorskip("tokenizers")
