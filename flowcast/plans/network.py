@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators import switches, topology
+from flowcast.operators.weak_links import weak_links
 from flowcast.sources.tables import read_table
 
 
@@ -63,6 +64,11 @@ def topology_server_paths(spark: SparkSession, root: str) -> DataFrame:
     return topology.server_paths(topology_hosts(spark, root), topology_links_classified(spark, root))
 
 
+def topology_weak_links(spark: SparkSession, root: str) -> DataFrame:
+    """The links of each topology whose loss cuts a host off from all servers."""
+    return weak_links(topology_hosts(spark, root), read_table(spark, root, "topo_links"))
+
+
 # Reference SQL (DuckDB, over the input tables as views) for the queries above.
 TOPOLOGY_NODES_CLASSIFIED_SQL = """
 WITH n AS (
