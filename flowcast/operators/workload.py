@@ -138,11 +138,14 @@ def jitter(series: DataFrame, fraction: float = JITTER_FRACTION, seed: int = 0,
 
 
 def to_weights(series: DataFrame, col: str = "value") -> DataFrame:
-    """``(v - min) / sum(v - min)`` per scenario; a flat series gets ``1 / n`` everywhere."""
+    """``(v - min) / sum(v - min)`` per scenario; a flat series gets ``1 / n`` everywhere.
+
+    Values are added up in step order, so that equal inputs always give equal weights.
+    """
     w = Window.partitionBy("scenario_id")
     shifted = F.col(col) - F.min(col).over(w)
     with_shift = series.withColumn("_d", shifted)
-    total = F.sum("_d").over(w)
+    total = F.sum("_d").over(w.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     n = F.count("*").over(w)
     return with_shift.withColumn(
         "weight", F.when(total == 0, F.lit(1.0) / n).otherwise(F.col("_d") / total)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.model import scoring, training
+from flowcast.model import lstm, scoring, training
 from flowcast.operators import cleaning, live, metrics, packets, series
 from flowcast.operators.joins import stored_side
 from flowcast.plans.series import BIN_SIZE, STREAM_BINS_SQL, TRAIN_FRACTION, WINDOW_SIZE
@@ -16,6 +16,10 @@ from flowcast.sources.captures import parse_captures, read_captures
 from flowcast.sources.tables import read_table, table_path
 
 
+#: History lengths, in bins, that the forecaster is tried with.
+WINDOW_CHOICES = (20, 30)
+
+
 def _store_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/flowcast/datasets"
 
@@ -140,6 +144,42 @@ def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
     return metrics.forecast_metrics(bt, scaled=False).select("n", "mse", "rmse", "mae", "r2", "mape")
 
 
+def trained_forecaster(
+    spark: SparkSession, root: str, out: str, window_size: int = WINDOW_SIZE, config: training.TrainConfig | None = None
+) -> tuple[lstm.Params, DataFrame]:
+    """The model stored under ``out`` with its scaler; trained on the captures first if there is none yet."""
+    if not training.has_model(spark, out):
+        folder = build_dataset(spark, root, window_size=window_size)
+        store.load_scaler(spark, folder).coalesce(1).write.mode("overwrite").parquet(f"{out}/scaler")
+        train, test = (store.load_windows(spark, folder, split) for split in (series.TRAIN, series.TEST))
+        params, _ = training.fit_forecaster(spark, train, test, config)
+        training.save_model(spark, params, out, config, window_size=window_size)
+    return training.load_model(spark, out), store.load_scaler(spark, out)
+
+
+def forecaster_window_choice(spark: SparkSession, root: str, out: str | None = None, config: training.TrainConfig | None = None) -> DataFrame:
+    """The forecaster trained with histories of 20 and of 30 bins, and which one forecasts the same test bins better.
+
+    The chosen model is stored under ``<out>/chosen`` with its window length and scaler.
+    """
+    out = out or work_dir(spark, "window-choice")
+    judged = store.load_windows(spark, build_dataset(spark, root, window_size=max(WINDOW_CHOICES)), series.TEST).select("run_id", "bin_index")
+    errors, models = [], {}
+    for window in WINDOW_CHOICES:
+        models[window] = params, scaler = trained_forecaster(spark, root, f"{out}/window-{window}", window, config)
+        test = store.load_windows(spark, build_dataset(spark, root, window_size=window), series.TEST)
+        scored = scoring.predict(test.join(judged, ["run_id", "bin_index"], "left_semi"), params)
+        found = metrics.forecast_metrics(metrics.backtest(scored, scaler, ordered=False), scaled=False).first()
+        if found is None or not found["n"]:
+            raise ValueError(f"no test bin has {max(WINDOW_CHOICES)} earlier bins in its segment")
+        errors.append((window, int(found["n"]), float(found["rmse"]), float(found["mae"])))
+    best = min(errors, key=lambda row: (row[2], row[0]))[0]
+    params, scaler = models[best]
+    scaler.coalesce(1).write.parquet(f"{out}/chosen/scaler")
+    training.save_model(spark, params, f"{out}/chosen", config, window_size=best)
+    return spark.createDataFrame([(*row, row[0] == best) for row in errors], "window int, n long, rmse double, mae double, chosen boolean")
+
+
 def capture_to_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Frames to the packet table (written per run), then to stored windows and scaler."""
     table = work_dir(spark, "packets")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast.model import lstm, scoring, training
+from flowcast.plans import forecasting, series, streams
+from flowcast.schemas import PACKET_LOG
 
 
 def _sine_windows(spark, n=160, w=8):
@@ -77,3 +79,37 @@ def test_save_and_load_round_trip(spark, scratch):
     shapes = {r["name"]: list(r["shape"]) for r in spark.read.parquet(f"{scratch}/model/tensors").collect()}
     assert shapes == {n: list(s) for n, s in lstm.shapes().items()}
     assert spark.read.json(f"{scratch}/model/settings").filter(F.col("settings").contains("epochs")).count() == 1
+
+
+def _captured(spark, scratch):
+    """A made-up run whose load swings every minute."""
+    rows = [("r", str(t), 0.0, None, "ip", "a", "b", 1, 2, int(600 + 400 * np.sin(t / 9.55))) for t in range(1, 1700)]
+    spark.createDataFrame(rows, PACKET_LOG).write.parquet(f"{scratch}/packet_log.parquet")
+
+
+SHORT = training.TrainConfig(epochs=2, hidden=4, lr=1e-2)
+
+
+def test_live_forecasts_follow_from_the_stored_model(spark, scratch):
+    _captured(spark, scratch)
+    out = f"{scratch}/out"
+    found = streams.run_trained_forecasts(spark, scratch, out, config=SHORT).orderBy("bin_start").collect()
+    params, scaler = training.load_model(spark, f"{out}/model"), spark.read.parquet(f"{out}/model/scaler").first()
+    span = scaler.data_max - scaler.data_min
+    history = [0.0] * 30
+    for row in found:
+        history = [*history[1:], (row.bytes - scaler.data_min) / span]
+        assert row.predicted == pytest.approx(lstm.predict(params, np.array([history]))[0] * span + scaler.data_min, rel=1e-6)
+    again = streams.run_trained_forecasts(spark, scratch, out, config=SHORT)
+    assert again.count() == len(found) > 300
+    assert training.load_model(spark, f"{out}/model").flat().tolist() == params.flat().tolist()
+
+
+def test_window_choice_judges_the_same_bins(spark, scratch):
+    _captured(spark, scratch)
+    rows = forecasting.forecaster_window_choice(spark, scratch, f"{scratch}/out", SHORT).orderBy("window").collect()
+    test_bins = series.window_counts(spark, scratch).where("split = 'test'").first()
+    assert [r.window for r in rows] == [20, 30] and {r.n for r in rows} == {test_bins[-1]}
+    best = min(rows, key=lambda r: (r.rmse, r.window))
+    assert [r.chosen for r in rows] == [r is best for r in rows] and all(r.mae <= r.rmse for r in rows)
+    assert f'"window_size": {best.window}' in spark.read.json(f"{scratch}/out/chosen/settings").first().settings

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast.model import lstm
-from flowcast.operators import cleaning, metrics, packets, profiles, series, switches, workload
+from flowcast.operators import cleaning, live, metrics, packets, profiles, series, switches, workload
 
 PACKET_ROWS = "run_id string, virtual_timestamp string, length long"
 
@@ -270,3 +270,18 @@ def test_dense_bins_with_long_silences_match_a_brute_force_count(spark):
                 sums[i] += n or 0
         expected += [(run, i, v) for i, v in enumerate(sums)]
     assert got == sorted(expected)
+
+
+def test_feed_and_latest_points(spark):
+    closed = [("r", 5.0 * k, 10 * k, 5.0 * (k + 1), k + 0.5) for k in range(14)] + [("q", 3595.0, 7, 3605.0, -1.0)]
+    feed = live.forecast_feed(spark.createDataFrame(closed, "run_id string, bin_start double, bytes long, target_bin double, predicted double"))
+    assert sorted(map(tuple, feed.where("run_id = 'q'").collect())) == [("q", 3595.0, "59:55.00", 7, None), ("q", 3605.0, "60:05.00", None, -1.0)]
+    found = {tuple(r) for r in metrics.latest_points(feed, 2).select("run_id", "series", "t", "value").collect()}
+    assert found == {
+        ("r", "actual", 65.0, 130.0),
+        ("r", "actual", 60.0, 120.0),
+        ("r", "predicted", 70.0, 13.5),
+        ("r", "predicted", 65.0, 12.5),
+        ("q", "actual", 3595.0, 7.0),
+        ("q", "predicted", 3605.0, -1.0),
+    }
