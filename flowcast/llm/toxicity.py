@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.hashing import IS_PUNCTUATION, LOWER, range_hash, running_hash, text_runs, word_spans
+from flowcast.llm.workspace import Workspace
 from flowcast.sources.tables import read_table
 
 #: Examples of each class that are fitted on, at most.
@@ -129,18 +130,24 @@ class NeighbourIndex:
         return float((votes * self.toxic[best]).sum() / votes.sum()), self.ids[best]
 
 
-def fit_index(labelled: DataFrame, sample: int = SAMPLE) -> NeighbourIndex:
-    """Index of at most ``sample`` texts of each class; ``labelled`` has ``id``, ``text`` and ``toxic``.
+def fit_index(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> NeighbourIndex:
+    """Index of at most ``sample`` texts of each class; ``texts`` has ``id`` and ``text``, ``labels`` has ``id`` and ``toxic``.
 
-    Which ones are taken depends on a hash of the id alone. Texts with a null label are left out.
+    Which ones are taken depends on a hash of the id alone, so only their texts are read for it. Of
+    several texts with one id, the least is taken. Texts without a label are left out.
     """
-    sizes = {int(r[0]): r[1] for r in labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
-    taken = [labelled.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(sample) for y in (0, 1)]
-    rows = taken[0].unionByName(taken[1]).select("id", "toxic", "text").mapInArrow(_example_terms, "id bigint, toxic int, terms binary, counts binary").toArrow()
+    space = Workspace(texts.sparkSession, "toxicity")
+    known = space.keep(texts.select("id").distinct().join(labels.where("toxic in (0, 1)"), "id"), "known")
+    sizes = {int(r[0]): r[1] for r in known.groupBy("toxic").count().collect()}
+    taken = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(sample) for y in (0, 1)]
+    # At most two samples of ids, so they fit into every task.
+    taken = F.broadcast(space.keep(taken[0].unionByName(taken[1]), "sample"))
+    rows = texts.join(taken, "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    rows = rows.orderBy("id").mapInArrow(_example_terms, "id bigint, toxic int, terms binary, counts binary").toArrow()
     toxic = rows.column("toxic").to_numpy().astype(np.int64)
     share = np.array([sizes.get(y, 0) / max(1, int((toxic == y).sum())) for y in (0, 1)])
     texts = [(np.frombuffer(t, np.uint64), np.frombuffer(c, np.int64)) for t, c in zip(rows.column("terms").to_pylist(), rows.column("counts").to_pylist())]
-    return NeighbourIndex.build(rows.column("id").fill_null(-1).to_numpy(), toxic, share[toxic], texts)
+    return NeighbourIndex.build(rows.column("id").to_numpy(), toxic, share[toxic], texts)
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +179,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: s
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropDuplicates(["id"])
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), (~F.coalesce(learn, F.lit(False))).alias("held_out"), F.col(text_col).alias("text"))
-    index = docs.sparkSession.sparkContext.broadcast(fit_index(texts.where("not held_out").join(known, "id")))
+    index = docs.sparkSession.sparkContext.broadcast(fit_index(texts.where("not held_out").select("id", "text"), known))
     return texts.mapInArrow(_scores(index), "doc_id bigint, held_out boolean, score double, evidence array<bigint>")
 
 
