@@ -13,7 +13,7 @@ equal windows have equal ranks, and no step has to number the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.quality import BLANKS, blank_words
@@ -43,13 +43,29 @@ def _copied(windows: DataFrame, length: int) -> DataFrame:
     return copies.select("row", F.explode(F.sequence("line", F.col("line") + (length - 1))).alias("line"))
 
 
+def _without(text: Column, gone: Column) -> Column:
+    """``text`` without the lines whose numbers are in ``gone``, and without the blank lines that follow them.
+
+    Numbers count lines with words. Lines and numbers are sorted together, so that each number stands
+    right before its line, and no line is looked up among all numbers.
+    """
+    # With a line break in front, the first part never has words.
+    parts = F.split(F.concat(F.lit("\n"), text), r"\n(?=[\x20\x09\x0B-\x0D]*[^\x20\x09-\x0D])")
+    entry = lambda at, kind, part: F.struct(at.alias("at"), F.lit(kind).alias("kind"), part.alias("part"))
+    entries = F.concat(F.transform(gone, lambda at: entry(at, 0, F.lit(""))), F.transform(parts, lambda part, i: entry(i - 1, 1, part)))
+    entries = F.sort_array(entries)
+    before = F.concat(F.array(entry(F.lit(-2), 1, F.lit(""))), entries)
+    kept = F.zip_with(entries, before, lambda own, last: F.when((own["kind"] == 1) & (last["kind"] == 1), own["part"]))
+    return F.substr(F.array_join(F.array_compact(kept), "\n"), F.lit(2))
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text", max_words: int = 50) -> DataFrame:
     """``(doc_id, n_lines, n_removed, clean_text, row)`` for every ``row`` of ``docs``.
 
     A line is removed if it belongs to a run of at least ``min_lines`` lines, or of more than
     ``max_words`` words, that stands earlier in the corpus, in a smaller id or further up in
     the same text without overlap.
-    Lines without words don't count and don't interrupt a run; they leave with the run.
+    Lines without words don't count and don't interrupt a run; those after a removed line leave with it.
     ``clean_text`` is the text as given where nothing was removed.
 
     Null and empty texts have no lines. Repeated rows with one id and text are one document,
@@ -71,9 +87,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "do
         gone = gone.unionByName(_copied(windows if length == min_lines else windows.where(F.col("words") > max_words), length))
     gone = space.keep(gone.groupBy("row").agg(F.collect_set("line").alias("gone")), "removed")
 
+    # The removed lines are small at first, but grow with the corpus; one way to join them serves every size.
     given = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("given"), F.xxhash64(id_col, text_col).alias("row"))
-    given = given.join(gone, "row", "left").withColumn("lines", lines(F.col("given")[text_col]))
-    rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("gone", i)), "\n")
+    given = given.join(gone.hint("merge"), "row", "left").withColumn("lines", lines(F.col("given")[text_col]))
+    rest = _without(F.col("given")[text_col], F.col("gone"))
     return given.select(
         F.col("given")[id_col].alias("doc_id"),
         F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_lines"),

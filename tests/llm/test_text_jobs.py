@@ -158,6 +158,31 @@ def test_long_passages_on_one_or_two_lines_are_removed(spark):
     assert {r.doc_id: r.clean_text for r in found} == dict(enumerate(texts)) | {1: "", 2: "own"}
 
 
+def test_blank_lines_outside_removed_runs_stay(spark):
+    run = "one\n\ntwo\n \nthree"
+    texts = [run, f"\n\nfirst\n\n{run}\n\nlast\n\n", f"{run}\n", "a\n\nb\n"]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.clean_text for r in found} == {0: run, 1: "\n\nfirst\n\nlast\n\n", 2: "", 3: texts[3]}
+
+
+def test_many_removed_lines_take_no_longer_each(spark):
+    text = "\n".join(f"line {k}" for k in range(60_000))
+    found = remove_repeated_lines(spark.createDataFrame([(1, text), (2, f"{text}\nend")], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.clean_text) for r in found} == {1: (0, text), 2: (60_000, "end")}
+
+
+def test_repeated_words_of_a_long_text(spark):
+    text = " ".join(map(str, range(300_000)))
+    found = quality_rules(spark.createDataFrame([(1, text, "h"), (2, f"{text} 5 6 7", "h")], "doc_id long, text string, source string"))
+    assert {tuple(r) for r in found.select("doc_id", "n_words", "n_repeat_words").collect()} == {(1, 300_000, 0), (2, 300_003, 6)}
+
+
+def test_passages_with_capital_letters_outside_ascii(spark):
+    docs = spark.createDataFrame([(1, "aa bb ΟΔΟΣ.ΑΒ cc")], "doc_id long, text string")
+    found = passage_matches(docs, spark.createDataFrame([(7, "bb ΟΔΟΣ")], "item_id long, text string"))
+    assert found.select(covered_words(F.col("matches"))).first()[0] == 2
+
+
 def test_passage_matches(spark, docs, rows):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
     items = [(1, " ".join(words(rows[5][1])[2:16])), (2, "one"), (3, None), (4, "never seen before"), (None, "a b"), (5, rows[62][1][40:160])]
