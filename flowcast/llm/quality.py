@@ -53,7 +53,8 @@ def _repeated_words(docs: DataFrame, words: str) -> DataFrame:
     """Adds ``n_repeat_words``: words inside three-word windows that stand twice or more in the text.
 
     Each window's hash and position are packed into one number, so that sorting brings
-    equal windows together and still tells where they are.
+    equal windows together and still tells where they are. In a very long text, positions leave
+    few bits for the hash, so windows that look equal are compared by their whole hashes.
     """
     limit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(words))))
     packed = F.transform(
@@ -62,10 +63,11 @@ def _repeated_words(docs: DataFrame, words: str) -> DataFrame:
     )
     docs = docs.withColumn("limit", limit).withColumn("windows", packed)
     docs = docs.withColumn("windows", F.sort_array(F.slice("windows", 1, F.greatest(F.size(words) - 2, F.lit(0)))))
-    equal = lambda a, b: F.when(a.bitwiseXOR(b).between(0, F.col("limit") - 1), F.array(a, b))
+    place = lambda x: x.bitwiseAND(F.col("limit") - 1)
+    whole = lambda x: F.xxhash64(*(F.get(words, (place(x) + k).cast("int")) for k in range(3)))
+    equal = lambda a, b: F.when(a.bitwiseXOR(b).between(0, F.col("limit") - 1) & (whole(a) == whole(b)), F.array(a, b))
     pairs = F.array_compact(F.zip_with("windows", F.slice("windows", 2, F.size(words)), equal))
     docs = docs.withColumn("twice", F.array_distinct(F.flatten(pairs)))
-    place = lambda x: x.bitwiseAND(F.col("limit") - 1)
     covered = F.array_distinct(F.flatten(F.transform("twice", lambda x: F.array(place(x), place(x) + 1, place(x) + 2))))
     return docs.withColumn("n_repeat_words", F.size(covered).cast("bigint")).drop("limit", "windows", "twice")
 
