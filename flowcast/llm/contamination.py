@@ -9,9 +9,9 @@
 Words are unnested by ``explode_outer``: the inner form would first split every text once
 more to leave out those without words, which the joins do anyway.
 
-Postings are keyed by document and position, never by word alone, so common words and
-passages spread over all tasks. Joins carry no hints: Spark broadcasts the benchmark's side
-if its stored size allows, and shuffles otherwise.
+Only the benchmark's windows are joined by word, and Spark broadcasts them if their stored size
+allows. Where it can't, it splits the postings of words that are common. All later steps are
+keyed by document and position, which spreads common passages over all tasks.
 """
 
 from __future__ import annotations
@@ -33,11 +33,6 @@ def letter_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _folded_words(text: Column) -> Column:
-    """``letter_words`` with all letters in lower case: as many words, quicker to make, and equal where those are."""
-    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
-
-
 def _windows(items: DataFrame, size: int) -> DataFrame:
     """``(phrase, items)``: each different window of the benchmark, and the items that have it."""
     items = items.where(F.size("words") > 0)
@@ -48,7 +43,7 @@ def _windows(items: DataFrame, size: int) -> DataFrame:
 
 def _anchored(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     """Phrases with their two rarest words and where these stand; phrases with a word that no document has are gone."""
-    terms = phrases.select("phrase", "items", F.posexplode(F.transform("phrase", F.lower)).alias("place", "word"))
+    terms = phrases.select("phrase", "items", F.posexplode("phrase").alias("place", "word"))
     tokens = docs.select(F.explode_outer("words").alias("word")).join(terms.select("word").distinct(), "word", "left_semi")
     terms = terms.join(tokens.groupBy("word").agg(F.count("*").alias("n")), "word")
     rare = F.array_sort(F.collect_list(F.struct("n", "place", "word")))
@@ -86,7 +81,7 @@ def passage_matches(
     """
     space = Workspace(docs.sparkSession, "passage-matches")
     key = F.xxhash64(id_col, text_col).alias("row")
-    worded = docs.select(key, _folded_words(F.col(text_col)).alias("words"))
+    worded = docs.select(key, letter_words(F.col(text_col)).alias("words"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), letter_words(F.col(item_text_col)).alias("words"))
     phrases = space.keep(_windows(items, size), "windows")
     phrases = space.keep(_anchored(phrases, worded), "phrases")
@@ -102,7 +97,7 @@ def passage_matches(
 
     docs = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("given"), key).join(found, "row", "left")
     text = F.col("given")[text_col]
-    docs = docs.withColumn("words", F.when(F.col("found").isNull(), _folded_words(text)).otherwise(letter_words(text)))
+    docs = docs.withColumn("words", letter_words(text))
     length = lambda x: F.size(x["phrase"])
     stands = lambda x: (x["start"] >= 0) & (F.slice("words", F.greatest(x["start"], F.lit(0)) + 1, length(x)) == x["phrase"])
     stretch = lambda x: F.slice("words", F.greatest(x["start"] - slack, F.lit(0)) + 1, length(x) + 2 * slack)
