@@ -43,12 +43,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each repeated id."""
-    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    docs = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    single = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    """One document of each group of near-duplicates.
+
+    Rows without an id, or with one that other rows have too, are told apart by id and text together.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select("doc_id", F.lit(True).alias("shared"))
+    shared = Workspace(spark, "shared-ids").keep(shared, "ids").withColumnRenamed("doc_id", "id")
+    rows = docs.select(F.struct(*(F.col(c) for c in docs.columns)).alias("row"), F.col("doc_id").alias("own"), "text")
+    rows = rows.join(shared, F.col("own").eqNullSafe(F.col("id")), "left")
+    # Behind all usual ids, so that of two copies the one with an id of its own stays.
+    apart = F.shiftrightunsigned(F.xxhash64("own", "text"), 2) + F.lit(1 << 62)
+    rows = rows.select("row", "text", "shared", F.when(F.col("shared"), apart).otherwise(F.col("own")).alias("key"))
+    copies = near_duplicates(rows, id_col="key").where("not kept").select(F.col("doc_id").alias("key"))
+    rows = rows.drop("text")
+    single = rows.where("shared is null").join(copies, "key", "left_anti").select("row.*")
+    return single.unionByName(rows.where("shared").join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
