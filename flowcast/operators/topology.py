@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from fractions import Fraction
 
@@ -107,7 +108,8 @@ def _paths(key: tuple, hosts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame
     latency, hop = defaultdict(dict), defaultdict(dict)
     for u, v, ms in zip(links["u"], links["v"], links["latency_ms"], strict=True):
         # Exact sums, so that a path costs the same in both directions.
-        cost = Fraction(ms) if ms > 0 else Fraction(0)
+        # A number too long for a double reads as infinite.
+        cost = math.inf if ms == math.inf else Fraction(ms) if ms > 0 else Fraction(0)
         for a, b in ((u, v), (v, u)):
             latency[a][b] = min(cost, latency[a].get(b, cost))
             hop[a][b] = 1

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowcast.model import lstm
-from flowcast.operators import cleaning, live, metrics, packets, profiles, series, switches, workload
+from flowcast.operators import cleaning, live, metrics, packets, profiles, series, switches, topology, workload
 
 PACKET_ROWS = "run_id string, virtual_timestamp string, length long"
 
@@ -285,3 +285,9 @@ def test_feed_and_latest_points(spark):
         ("q", "actual", 3595.0, 7.0),
         ("q", "predicted", 3605.0, -1.0),
     }
+
+
+def test_paths_with_a_latency_too_long_to_read(spark):
+    hosts = spark.createDataFrame([("t", "h1", False), ("t", "h2", True)], "topology_id string, node string, is_server boolean")
+    links = spark.createDataFrame([("t", "h1", "s1", {"latency": "9" * 400}), ("t", "s1", "h2", {})], "topology_id string, u string, v string, attrs map<string,string>")
+    assert tuple(topology.server_paths(hosts, topology.classify_links(links)).first()) == ("t", "h1", "h2", math.inf, 2)
