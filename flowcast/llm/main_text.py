@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,23 +22,24 @@ from pyspark.sql import functions as F
 
 from flowcast.sources.tables import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)", re.S)
+_ATTRIBUTES = re.compile(r"(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?=>)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _SPACE = re.compile(r"[\s\x00]+")
 _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 
 #: Elements whose content is not text of the page.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "select"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "select"}
 
 #: Elements that hold no article text, and those that do so only outside an article.
-APART = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "figcaption", "head"}
+APART = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 APART_OUTSIDE = {"header"}
 
 #: Words in class, id or role names that mark such parts.
 APART_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "legal login masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "login masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related "
+    "replies reply share sharing sidebar signup sponsor sponsored subscribe toolbar widget".split()
 )
 
 INLINE = set(
@@ -51,30 +52,68 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
-def text_pieces(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+class Paths:
+    """Numbers for all paths of a page. A parent's number is smaller than those of its children."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parents, self.articles = [0], [0]
+
+    def below(self, parent: int, tag: str, name: str) -> int:
+        """The path that leads from ``parent`` to an element of this name."""
+        number = self.numbers.setdefault((parent, name), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(parent)
+            # The outermost article on the path, or 0.
+            self.articles.append(self.articles[parent] or number * (tag in ("article", "main")))
+        return number
+
+    def common(self, chosen: set[int]) -> int:
+        """The longest path that all of these begin with."""
+        below = [int(number in chosen) for number in range(len(self.parents))]
+        for number in range(len(below) - 1, 0, -1):
+            below[self.parents[number]] += below[number]
+        return max(number for number, n in enumerate(below) if n == len(chosen))
+
+    def within(self, root: int) -> list[bool]:
+        """Whether each path begins with ``root``."""
+        found = [root == 0]
+        for number in range(1, len(self.parents)):
+            found.append(number == root or found[self.parents[number]])
+        return found
+
+
+def text_pieces(page: str, paths: Paths) -> Iterator[tuple[int, str, int]]:
     """Pieces of text in page order, each with its path of block elements and the length of its links.
 
     Parts that aren't an article's text are left out. Unclosed elements end where HTML ends them.
+    A page with a quote that never closes has its later tags end at the next ``>``, quoted or not.
     """
-    path: list[tuple[str, str, bool]] = []
-    words, links, link, at = [], 0, 0, 0
+    path: list[tuple[str, int, bool]] = []
+    is_open: Counter[str] = Counter()
+    words, links, link, at, quotes_close = [], 0, 0, 0, True
 
-    def piece() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def piece() -> Iterator[tuple[int, str, int]]:
         nonlocal words, links
         text = _SPACE.sub(" ", "".join(words)).strip()
         if text and not (path and path[-1][2]):
-            yield tuple(name for _, name, _ in path), text, links
+            yield path[-1][1] if path else 0, text, links
         words, links = [], 0
 
     while True:
-        match = _TOKEN.search(page, at)
+        match, attributes, end = _TAG.search(page, at), "", 0
+        if match is not None and match[2]:
+            inside = _ATTRIBUTES.match(page, match.end()) if quotes_close else None
+            quotes_close = inside is not None
+            end = inside.end() if inside else page.find(">", match.end())
+            attributes, match = page[match.end() : end], match if end >= 0 else None
         if match is None or match.start() > at:
             text = page[at : match.start() if match else len(page)]
             words.append(html.unescape(text) if "&" in text else text)
             links += len(text) * (link > 0)
         if match is None:
             break
-        at, tag = match.end(), (match[2] or "").lower()
+        at, tag = end + 1 if match[2] else match.end(), (match[2] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
@@ -85,32 +124,36 @@ def text_pieces(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             continue
         yield from piece()
         if match[1]:
-            if any(name == tag for name, _, _ in path):
-                while path.pop()[0] != tag:
-                    pass
+            while is_open[tag]:
+                name = path.pop()[0]
+                is_open[name] -= 1
+                if name == tag:
+                    break
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            at = close.end() if close else len(page)
             continue
         if tag in VOID:
             continue
         ends = ENDS.get(tag, {"p"})
         while path and path[-1][0] in ends:
-            path.pop()
-        names = {w for m in _NAMES.finditer(match[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        inside = any(name in ("article", "main") for name, _, _ in path)
-        apart = tag in APART or tag in APART_OUTSIDE and not inside or tag not in ("html", "body", "article", "main") and bool(names & APART_NAMES)
-        path.append((tag, ".".join([tag, *sorted(names - {""})]), apart or bool(path) and path[-1][2]))
+            is_open[path.pop()[0]] -= 1
+        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        _, parent, hidden = path[-1] if path else ("", 0, False)
+        apart = tag in APART or tag in APART_OUTSIDE and not paths.articles[parent] or tag not in ("html", "body", "article", "main") and bool(names & APART_NAMES)
+        path.append((tag, paths.below(parent, tag, ".".join([tag, *sorted(names - {""})])), apart or hidden))
+        is_open[tag] += 1
     yield from piece()
 
 
 def main_text(page: str | None, share: float = 0.2) -> str:
     """The article's blocks joined by one blank; empty if the page has none."""
-    pieces = list(text_pieces(page or ""))
+    paths = Paths()
+    pieces = list(text_pieces(page or "", paths))
     if not pieces:
         return ""
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, links in pieces:
         own = sums[path]
         own[0], own[1], own[2] = own[0] + max(0, len(text) - links), own[1] + len(_MARKS.findall(text)), own[2] + 1
@@ -121,15 +164,13 @@ def main_text(page: str | None, share: float = 0.2) -> str:
         length, marks = ((before[k] + 2 * own[k] + after[k]) / 4 for k in (0, 1))
         fused.append(length * (1 + marks))
     best = max(range(len(pieces)), key=fused.__getitem__)
-    for k, name in enumerate(pieces[best][0]):
-        if name.split(".")[0] in ("article", "main"):
-            root = pieces[best][0][: k + 1]
-            break
-    else:
-        chosen = [path for (path, _, _), ratio in zip(pieces, fused) if ratio >= share * fused[best]]
-        depth = next((k for k, names in enumerate(zip(*chosen)) if len(set(names)) > 1), min(map(len, chosen)) - 1)
-        root = chosen[0][:depth]
-    return " ".join(text for path, text, _ in pieces if path[: len(root)] == root)
+    root = paths.articles[pieces[best][0]]
+    if not root:
+        chosen = {path for (path, _, _), ratio in zip(pieces, fused) if ratio >= share * fused[best]}
+        root = paths.common(chosen)
+        root = paths.parents[root] if root in chosen else root
+    kept = paths.within(root)
+    return " ".join(text for path, text, _ in pieces if kept[path])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

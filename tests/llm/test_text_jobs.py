@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -305,6 +306,18 @@ def test_main_text(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [main_text(page), "", "", ""]
 
 
+def test_captions_and_formulas_belong_to_the_article():
+    parts = "<figure><img src='x'><figcaption>A view, by day.</figcaption></figure><math><mi>x</mi></math><section class='legal'><p>Law, as it stands.</p></section>"
+    assert main_text(f"<article><p>One, two, three, four.</p>{parts}</article>") == "One, two, three, four. A view, by day. x Law, as it stands."
+
+
+@pytest.mark.parametrize("part", ['<a href="x" ', "<p x='", '<div class="a">t, ', "<", "<div>", "</p>", "<!-", "<td>x"])
+def test_broken_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    main_text(part * (500_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
 def test_revisits(spark):
     rows = [
         (1, "http://www.a.org/x/?utm_source=f", 10, "response", 200, {"ETag": '"1"', "Content-Type": "text/html", "Date": "d1"}, "old"),
