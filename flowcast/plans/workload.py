@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flowcast.operators import profiles as prof
 from flowcast.operators import topology, workload
+from flowcast.operators.joins import stored_side
+from flowcast.operators.link_load import link_shares
 from flowcast.plans import series
 from flowcast.session import work_dir
 from flowcast.sources import profiles_csv, request_log
@@ -197,6 +199,16 @@ def requests_with_default_profile(spark: SparkSession, root: str, out: str | Non
     return table
 
 
+def scenario_link_load(spark: SparkSession, root: str) -> DataFrame:
+    """Local requests that each link of a scenario's topology can be expected to carry."""
+    scenarios, hosts = read_table(spark, root, "scenarios"), _hosts(spark, root)
+    rejected = workload.rejected_scenarios(scenarios, read_table(spark, root, "load_profiles"), hosts).select("scenario_id")
+    local = (F.col("total_requests") * workload.LOCAL_SHARE).alias("local")
+    asked = scenarios.join(rejected, "scenario_id", "left_anti").select("scenario_id", "topology_id", local)
+    shares = stored_side(link_shares(hosts, read_table(spark, root, "topo_links")))
+    return asked.join(shares, "topology_id").select("scenario_id", "node_a", "node_b", (F.col("local") * F.col("share")).alias("requests"))
+
+
 # Reference SQL (DuckDB, over the input tables as views) for the queries above.
 # A hashed uniform draw: the first 32 bits of md5("seed|tag|key...") over 2**32.
 def _uniform_sql(tag: str, *parts: str) -> str:

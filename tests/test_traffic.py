@@ -14,6 +14,7 @@ import pytest
 from conftest import data_dir
 from oracle import compare, duckdb_rows
 
+from flowcast.operators.link_load import link_shares
 from flowcast.operators.load_shape import level_starts, load_levels, load_periods
 from flowcast.operators.sessions import conversation_sessions, peak_conversations
 from flowcast.operators.traffic import heaviest_talkers, packet_quantiles, peer_summaries, peers_in_periods, traffic_report
@@ -177,6 +178,40 @@ def test_weak_links_of_random_topologies(spark):
     assert {tuple(r)[:3]: r.hosts_cut for r in found.collect()} == expected
 
 
+def _walks(ends, start, goal):
+    """Every path of fewest links from ``start`` to ``goal``, as lists of link numbers."""
+    paths = [(start, [])]
+    while paths:
+        done = [links for node, links in paths if node == goal]
+        if done or len(paths[0][1]) > len(ends):
+            return done
+        on = [(node, links) for node, links in paths if node == start or node.startswith("s")]
+        paths = [(b, [*links, k]) for node, links in on for k, (u, v) in enumerate(ends) if u != v for a, b in ((u, v), (v, u)) if a == node and k not in links]
+    return []
+
+
+def test_link_shares_of_random_topologies(spark):
+    draw, hosts, links, expected = random.Random(4), [], [], {}
+    for k in range(30):
+        own = {f"h{i}": draw.random() < 0.4 for i in range(draw.randint(1, 5))}
+        nodes = [*own, *(f"s{i}" for i in range(draw.randint(1, 4))), "nat0"]
+        ends = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(draw.randint(0, 9))]
+        hosts += [(f"t{k}", h, serves) for h, serves in own.items()]
+        links += [(f"t{k}", u, v) for u, v in ends]
+        expected |= {(f"t{k}", *sorted(link)): 0.0 for link in ends if link[0] != link[1]}
+        asked = [(host, server) for host in own for server, serves in own.items() if serves]
+        for host, server in asked:
+            paths = _walks(ends, host, server) if host != server else []
+            for path in paths:
+                for link in path:
+                    expected[(f"t{k}", *sorted(ends[link]))] += 1 / len(paths) / len(asked)
+    found = link_shares(
+        spark.createDataFrame(hosts, "topology_id string, node string, is_server boolean"), spark.createDataFrame(links, "topology_id string, u string, v string")
+    )
+    assert {tuple(r)[:3]: r.share for r in found.collect()} == pytest.approx(expected)
+    assert sum(expected.values()) > 1
+
+
 def _replies_match(found, root):
     """All but unanswered requests of the last minute are there, and nothing else."""
     _, rows = duckdb_rows(root, streams.REQUEST_REPLIES_SQL)
