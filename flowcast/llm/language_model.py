@@ -12,8 +12,9 @@
 4. A pair's probability is its discounted share of the first word's count, plus what that
    word's pairs leave over times the second word's own probability. This is mixed with the
    second word's own probability.
-5. Rare words look up their exact counts where those are kept. Each has less than one in
-   2**20 tokens, so no lookup group is large.
+5. Rare words look up their exact counts where those are kept, and bring the share of their
+   pair along, so that a word scores alike whether it counts as rare or not. Each has less than
+   one in 2**20 tokens, so no lookup group is large.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.hashing import mix, text_runs, word_hashes
-from flowcast.llm.workspace import Workspace
+from flowcast.llm.workspace import Workspace, text_groups
 from flowcast.sources.tables import read_table
 
 FREQUENT, COMMON = 2**-20, 2**-24
@@ -38,7 +39,7 @@ DISCOUNT, PAIR_WEIGHT = 0.75, 0.5
 END = np.uint64(0x243F6A8885A308D3)
 
 _COUNTS = "bucket int, keys binary, counts binary"
-_PARTS = "kind int, bucket int, keys binary, flags binary, rows binary, per binary, sums binary"
+_PARTS = "kind int, bucket int, keys binary, extra binary, rows binary, per binary, sums binary"
 _DOC = np.dtype([("row", "<i8"), ("id", "<i8"), ("null", "?"), ("held_out", "?"), ("tokens", "<i8"), ("known", "<i8"), ("base", "<f8"), ("score", "<f8")])
 
 
@@ -159,16 +160,22 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) ->
         yield ((a + np.uint64(k) * b) >> np.uint64(8)) % np.asarray(size, dtype=np.uint64)
 
 
-def _segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
-    """A segment of the filter that holds each key at all levels up to its own."""
-    entries = np.repeat(np.arange(len(keys)), levels + 1)
-    level = np.arange(len(entries)) - np.repeat(np.cumsum(levels + 1) - levels - 1, levels + 1)
+def _segment(keys: np.ndarray, levels: np.ndarray, lowest: int = 0) -> bytes:
+    """A segment of the filter that holds each key at all levels from ``lowest`` up to its own."""
+    each = levels - lowest + 1
+    entries = np.repeat(np.arange(len(keys)), each)
+    level = np.arange(len(entries)) - np.repeat(np.cumsum(each) - each, each) + lowest
     segment = np.zeros(8 * (1 + len(entries) * BITS_PER_ENTRY // 8), dtype=bool)
     for bit in _bits(keys[entries], level, len(segment)):
         segment[bit.astype(np.int64)] = True
     return np.packbits(segment).tobytes()
 
 
+def _lowest(least: float) -> int:
+    """The level of the lowest count among pairs of ``least`` tokens or more."""
+    return int(np.log2(least))
+
+
 def _enter(buckets: int, least: float):
     """The segments of each bucket, and how much of each first word's count its pairs hold.
 
@@ -190,7 +197,7 @@ def _enter(buckets: int, least: float):
             held = np.bincount((keys & np.uint64((1 << 20) - 1)).astype(np.int64), 2.0**levels - DISCOUNT)
             first, total = np.flatnonzero(held).astype(np.int32), np.zeros(0)
             held = held[first]
-            bits, tail = _segment(keys[common], levels[common]), _segment(keys[~common], levels[~common])
+            bits, tail = _segment(keys[common], levels[common], _lowest(least)), _segment(keys[~common], levels[~common])
         columns = {"bucket": bucket, "bits": [bits], "tail": [tail], "first": [first.tobytes()]}
         return pa.table(columns | {"held": [held.tobytes()], "total": [total.astype(np.float64).tobytes()]})
 
@@ -198,16 +205,17 @@ def _enter(buckets: int, least: float):
 
 
 class PairFilter:
-    """All segments end to end; a pair's bucket says which one to probe."""
+    """All segments end to end; a pair's bucket says which one to probe, from level ``lowest`` on."""
 
-    def __init__(self, segments: dict[int, bytes], buckets: int) -> None:
+    def __init__(self, segments: dict[int, bytes], buckets: int, lowest: int = 0) -> None:
+        self.lowest = lowest
         sizes = np.array([len(segments.get(k, b"\0")) for k in range(buckets)], dtype=np.int64)
         self.bytes = np.frombuffer(b"".join(segments.get(k, b"\0") for k in range(buckets)), dtype=np.uint8)
         self.sizes, self.starts = sizes * 8, (np.cumsum(sizes) - sizes) * 8
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The greatest power of two that was entered for each key, or 0."""
-        out, live, level = np.zeros(len(keys)), np.arange(len(keys)), 0
+        out, live, level = np.zeros(len(keys)), np.arange(len(keys)), self.lowest
         bucket = ((keys >> np.uint64(32)) % np.uint64(len(self.sizes))).astype(np.int64)
         while len(live):
             at = bucket[live]
@@ -220,12 +228,14 @@ class PairFilter:
         return out
 
 
-def _mixed(seen: np.ndarray, count: np.ndarray, left: np.ndarray, single: np.ndarray, often: np.ndarray, mass: float) -> np.ndarray:
-    """Log probabilities of words after a word of ``count``; for rare words in no pair, without their own probability."""
+def _mixed(seen: np.ndarray, count: np.ndarray, left: np.ndarray, single: np.ndarray, often: np.ndarray, mass: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of words after a word of ``count``, and what their pair adds to their own probability.
+
+    For rare words the logarithm of that sum is left out, since their own count is kept elsewhere.
+    """
     rest = 1 - PAIR_WEIGHT + PAIR_WEIGHT * left
-    share = np.where(seen > 0, PAIR_WEIGHT * (seen - DISCOUNT) / count, 0)
-    single_p = np.where(often, single, seen + 0.5) / mass
-    return np.log10(np.where(often | (seen > 0), share + rest * single_p, rest))
+    added = np.where(seen > 0, PAIR_WEIGHT * (seen - DISCOUNT) / count, 0) / rest
+    return np.log10(rest) + np.where(often, np.log10(added + single / mass), 0), added
 
 
 def _sums(docs: np.ndarray, buckets: int) -> Iterator[dict]:
@@ -235,16 +245,16 @@ def _sums(docs: np.ndarray, buckets: int) -> Iterator[dict]:
         yield {"kind": 0, "bucket": int(part[p[0]]), "sums": docs[p].tobytes()}
 
 
-def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, flags: np.ndarray, row: np.ndarray, buckets: int) -> Iterator[dict]:
+def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, extra: np.ndarray, row: np.ndarray, buckets: int) -> Iterator[dict]:
     """Questions dealt by ``by``, each bucket's in the order of their rows."""
     for bucket, p in _dealt(by, buckets):
         p = p[np.argsort(row[p], kind="stable")]
         asking, per = np.unique(row[p], return_counts=True)
-        question = {"keys": keys[p].tobytes(), "flags": flags[p].tobytes(), "rows": asking.tobytes(), "per": per.astype(np.uint32).tobytes()}
+        question = {"keys": keys[p].tobytes(), "extra": extra[p].tobytes(), "rows": asking.tobytes(), "per": per.astype(np.uint32).tobytes()}
         yield {"kind": kind, "bucket": bucket + shift} | question
 
 
-_PART_SCHEMA = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "flags", "rows", "per", "sums"))])
+_PART_SCHEMA = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "extra", "rows", "per", "sums"))])
 
 
 def _score(model: Broadcast, buckets: int, least: float):
@@ -267,11 +277,10 @@ def _score(model: Broadcast, buckets: int, least: float):
                 after &= follows
                 seen, key = np.zeros(len(tokens)), np.flatnonzero(after)
                 seen[key] = pairs.counts(_placed(_pair(tokens[key - 1], tokens[key]), before[key]))
-                # Lower counts aren't in these segments, so they would be false hits.
-                seen[seen < 2.0 ** np.floor(np.log2(least))] = 0
                 elsewhere = follows & ~after if least == 1 else follows & (seen == 0)
                 count, over = (np.where(after, x[before] if len(x) else 1, 1) for x in (counts, left))
-                score = np.where(elsewhere, 0, _mixed(seen, count, over, single, often, mass))
+                score, added = _mixed(seen, count, over, single, often, mass)
+                score[elsewhere] = 0
                 base = np.where(often, np.log10(single / mass), 0)
                 docs["tokens"][own] = np.diff(starts)
                 docs["known"][own] = np.add.reduceat(often.astype(np.int64), starts[:-1])
@@ -279,14 +288,14 @@ def _score(model: Broadcast, buckets: int, least: float):
                 docs["score"][own] = np.add.reduceat(score, starts[:-1])
                 row = np.repeat(rows[own], np.diff(starts))
                 rare, far = np.flatnonzero(~often & ~elsewhere), np.flatnonzero(elsewhere)
-                asks.append((tokens[rare], seen[rare] > 0, row[rare]))
+                asks.append((tokens[rare], added[rare], row[rare]))
                 pair = np.stack([tokens[far - 1], tokens[far]], axis=1)
                 by = np.where(after[far], _placed(_pair(pair[:, 0], pair[:, 1]), before[far]), pair[:, 0])
                 pair_asks.append((by, pair, after[far], row[far]))
             out = list(_sums(docs, buckets))
             if asks:
-                keys, alone, row = (np.concatenate(x) for x in zip(*asks))
-                out += _questions(1, 0, keys, keys, alone, row, buckets)
+                keys, added, row = (np.concatenate(x) for x in zip(*asks))
+                out += _questions(1, 0, keys, keys, added, row, buckets)
                 by, pair, after, row = (np.concatenate(x) for x in zip(*pair_asks))
                 for own, shift in ((after, 0), (~after, buckets)):
                     out += _questions(2, shift, by[own], pair[own], after[own], row[own], buckets)
@@ -305,7 +314,7 @@ def _look_up_pairs(model: Broadcast, buckets: int):
             return _PART_SCHEMA.empty_table()
         rows = np.repeat(_array(asked, "rows", np.int64), _array(asked, "per", np.uint32))
         keys = _pair(pair[:, 0], pair[:, 1])
-        if _array(asked, "flags", bool)[0]:
+        if _array(asked, "extra", bool)[0]:
             total, (before, known) = counts, _places(words, pair[:, 0])
             keys = _placed(keys, before)
         else:
@@ -317,9 +326,10 @@ def _look_up_pairs(model: Broadcast, buckets: int):
         single = np.where(often, counts[at] if len(counts) else 0, 0) + 0.5
         own, each = np.unique(rows, return_inverse=True)
         docs = np.zeros(len(own), dtype=_DOC)
-        docs["row"], docs["score"] = own, np.bincount(each, _mixed(seen, count, over, single, often, mass), len(own))
+        score, added = _mixed(seen, count, over, single, often, mass)
+        docs["row"], docs["score"] = own, np.bincount(each, score, len(own))
         rare = ~often
-        out = [*_sums(docs, buckets), *_questions(1, 0, pair[rare, 1], pair[rare, 1], seen[rare] > 0, rows[rare], buckets)]
+        out = [*_sums(docs, buckets), *_questions(1, 0, pair[rare, 1], pair[rare, 1], added[rare], rows[rare], buckets)]
         return pa.Table.from_pylist(out, schema=_PART_SCHEMA)
 
     return run
@@ -330,14 +340,14 @@ def _look_up(buckets: int, mass: float):
 
     def run(asked: pa.Table, words: pa.Table) -> pa.Table:
         keys, counts = _array(words, "keys", np.uint64), _array(words, "counts", np.int64)
-        wanted, alone = _array(asked, "keys", np.uint64), _array(asked, "flags", bool)
+        wanted, added = _array(asked, "keys", np.uint64), _array(asked, "extra", np.float64)
         rows = np.repeat(_array(asked, "rows", np.int64), _array(asked, "per", np.uint32))
         at, known = _places(keys, wanted)
-        base = np.log10((np.where(known, counts[at] if len(counts) else 0, 0) + 0.5) / mass)
+        single = (np.where(known, counts[at] if len(counts) else 0, 0) + 0.5) / mass
         own, each = np.unique(rows, return_inverse=True)
         docs = np.zeros(len(own), dtype=_DOC)
         docs["row"], docs["known"] = own, np.bincount(each, known, len(own))
-        docs["base"], docs["score"] = np.bincount(each, base, len(own)), np.bincount(each, np.where(alone, 0, base), len(own))
+        docs["base"], docs["score"] = np.bincount(each, np.log10(single), len(own)), np.bincount(each, np.log10(added + single), len(own))
         part = own % buckets
         order = np.argsort(part, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(own) else []
@@ -373,7 +383,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     words are unseen; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    space, buckets = Workspace(spark, "language-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    space, buckets = Workspace(spark, "language-model"), text_groups(docs, text_col)
     row = F.xxhash64(id_col, text_col).bitwiseAND(F.lit(np.iinfo(np.int64).max))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), row.alias("row"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
     training = texts.where("learn").select("text")
@@ -394,13 +404,13 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
         segments[bucket] = bytes(bits)
         held[np.frombuffer(first, np.int32)] += np.frombuffer(share)
     left, mass = np.clip(1 - held / np.maximum(counts, 1), 0, 1), tokens + 0.5 * (distinct + 1)
-    model = spark.sparkContext.broadcast((often, counts, left, PairFilter(segments, buckets), mass))
+    model = spark.sparkContext.broadcast((often, counts, left, PairFilter(segments, buckets, _lowest(least)), mass))
 
     parts = space.keep(texts.mapInArrow(_score(model, buckets, least), _PARTS), "parts")
-    asked = parts.where("kind = 2").select("bucket", "keys", "flags", "rows", "per").groupBy("bucket")
+    asked = parts.where("kind = 2").select("bucket", "keys", "extra", "rows", "per").groupBy("bucket")
     tails = pairs.select("bucket", "tail", "first", "held", "total").groupBy("bucket")
     parts = parts.where("kind < 2").unionByName(space.keep(asked.cogroup(tails).applyInArrow(_look_up_pairs(model, buckets), _PARTS), "pair-parts"))
-    asked = parts.where("kind = 1").select("bucket", "keys", "flags", "rows", "per").groupBy("bucket")
+    asked = parts.where("kind = 1").select("bucket", "keys", "extra", "rows", "per").groupBy("bucket")
     rare = asked.cogroup(words.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(_look_up(buckets, mass), "bucket int, sums binary")
     sums = parts.where("kind = 0").select("bucket", "sums").unionByName(rare)
     result = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.llm.hashing import RUN_BYTES, range_hash, running_hash, text_runs
-from flowcast.llm.workspace import Workspace
+from flowcast.llm.workspace import Workspace, text_groups
 from flowcast.sources.tables import read_table
 
 TRIGGER = 25
@@ -270,7 +270,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
         raise ValueError(f"window must be from {TRIGGER + 1} to {TRIGGER + 200} bytes")
     spark = docs.sparkSession
     space = Workspace(spark, "repeated-passages")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = text_groups(docs, text_col)
     ident, text = F.col(id_col).cast("bigint"), F.col(text_col)
     row = F.xxhash64(ident, text).bitwiseAND(F.lit(_LAST))
     texts = docs.select(ident.alias("id"), row.alias("row"), text.alias("text"))

@@ -8,11 +8,21 @@ shuffle files of that query at its end, since nothing reads them again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowcast.session import work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: Bytes of text for each group that one task holds at once, on average.
+GROUP_BYTES = 2**24
+
+
+def text_groups(docs: DataFrame, text_col: str) -> int:
+    """How many groups to deal texts to, so that no group grows with the input."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
+
 
 class Workspace:
     """A fresh folder for one run of a job; it deletes only tables that it has written itself."""

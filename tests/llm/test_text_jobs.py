@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowcast.llm import language_model
+from flowcast.llm import language_model, workspace
 from flowcast.llm.components import connected_components
 from flowcast.llm.contamination import covered_words, passage_matches
 from flowcast.llm.language_model import score_texts
@@ -25,7 +25,7 @@ from flowcast.llm.repeated_lines import remove_repeated_lines
 from flowcast.llm.repeated_passages import remove_repeated_passages
 from flowcast.llm.revisits import canonical_url, resolve_revisits
 from flowcast.llm.toxicity import toxicity_scores
-from flowcast.llm.workspace import Workspace
+from flowcast.llm.workspace import Workspace, text_groups
 
 SCHEMA = "doc_id long, text string, row string, words string, source string"
 
@@ -237,9 +237,8 @@ def test_language_model_keeps_all_pairs_at_any_size(monkeypatch, docs, rows, fre
 
     def log_p(first, second):
         n, seen = counts[first], power.get((first, second), 0)
-        often = counts[second] >= max(1, counts.total() * frequent)
-        single = (counts[second] if often or not seen else seen) + 0.5
-        return math.log10((0.5 * (seen - 0.75) / n if seen else 0) + (0.5 + 0.5 * (1 - held[first] / n) if n else 1) * single / mass)
+        single = (counts[second] + 0.5) / mass
+        return math.log10((0.5 * (seen - 0.75) / n if seen else 0) + (0.5 + 0.5 * (1 - held[first] / n) if n else 1) * single)
 
     near = []
     for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect():
@@ -256,6 +255,14 @@ def test_language_model_scores_repeated_rows_alike(spark):
     assert twice == once * 2
 
 
+def test_results_do_not_depend_on_the_number_of_groups(monkeypatch, docs):
+    cut = lambda: sorted((r.doc_id, r.n_bytes, bytes(r.kept)) for r in remove_repeated_passages(docs).collect())
+    scores = lambda: sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in score_texts(docs, F.col("doc_id") % 5 != 1).collect())
+    few = cut(), scores()
+    monkeypatch.setattr(workspace, "GROUP_BYTES", 1000)
+    assert text_groups(docs, "text") > 20 and (cut(), scores()) == few
+
+
 def test_packing(spark, docs, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizers = pytest.importorskip("tokenizers")
