@@ -33,6 +33,10 @@ from flowcast.sources.tables import read_table
 
 FREQUENT, COMMON = 2**-20, 2**-24
 BITS_PER_ENTRY, PROBES = 12, 6
+
+#: Questions that a worker gathers before it passes them on.
+QUESTIONS = 2**19
+
 DISCOUNT, PAIR_WEIGHT = 0.75, 0.5
 
 #: The token after a text's last word, and what stands before its first.
@@ -257,6 +261,16 @@ def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, extra: n
 _PART_SCHEMA = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("keys", "extra", "rows", "per", "sums"))])
 
 
+def _asked(words: list[tuple], pairs: list[tuple], buckets: int) -> pa.RecordBatch:
+    """Questions about rare words, and about pairs that aren't broadcast."""
+    keys, added, row = (np.concatenate(x) for x in zip(*words))
+    out = list(_questions(1, 0, keys, keys, added, row, buckets))
+    by, pair, after, row = (np.concatenate(x) for x in zip(*pairs))
+    for own, shift in ((after, 0), (~after, buckets)):
+        out += _questions(2, shift, by[own], pair[own], after[own], row[own], buckets)
+    return pa.RecordBatch.from_pylist(out, schema=_PART_SCHEMA)
+
+
 def _score(model: Broadcast, buckets: int, least: float):
     """Sums over the tokens that a worker can score alone, and questions about the rare words of the rest."""
 
@@ -292,14 +306,12 @@ def _score(model: Broadcast, buckets: int, least: float):
                 pair = np.stack([tokens[far - 1], tokens[far]], axis=1)
                 by = np.where(after[far], _placed(_pair(pair[:, 0], pair[:, 1]), before[far]), pair[:, 0])
                 pair_asks.append((by, pair, after[far], row[far]))
-            out = list(_sums(docs, buckets))
+                if sum(len(x[0]) for x in (*asks, *pair_asks)) >= QUESTIONS:
+                    yield _asked(asks, pair_asks, buckets)
+                    asks, pair_asks = [], []
             if asks:
-                keys, added, row = (np.concatenate(x) for x in zip(*asks))
-                out += _questions(1, 0, keys, keys, added, row, buckets)
-                by, pair, after, row = (np.concatenate(x) for x in zip(*pair_asks))
-                for own, shift in ((after, 0), (~after, buckets)):
-                    out += _questions(2, shift, by[own], pair[own], after[own], row[own], buckets)
-            yield pa.RecordBatch.from_pylist(out, schema=_PART_SCHEMA)
+                yield _asked(asks, pair_asks, buckets)
+            yield pa.RecordBatch.from_pylist(list(_sums(docs, buckets)), schema=_PART_SCHEMA)
 
     return run
 
