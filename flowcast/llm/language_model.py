@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,12 +250,12 @@ def _sums(docs: np.ndarray, buckets: int) -> Iterator[dict]:
         yield {"kind": 0, "bucket": int(part[p[0]]), "sums": docs[p].tobytes()}
 
 
-def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, extra: np.ndarray, row: np.ndarray, buckets: int) -> Iterator[dict]:
+def _questions(kind: int, shift: int, by: np.ndarray, keys: np.ndarray, extra: np.ndarray | None, row: np.ndarray, buckets: int) -> Iterator[dict]:
     """Questions dealt by ``by``, each bucket's in the order of their rows."""
     for bucket, p in _dealt(by, buckets):
         p = p[np.argsort(row[p], kind="stable")]
         asking, per = np.unique(row[p], return_counts=True)
-        question = {"keys": keys[p].tobytes(), "extra": extra[p].tobytes(), "rows": asking.tobytes(), "per": per.astype(np.uint32).tobytes()}
+        question = {"keys": keys[p].tobytes(), "extra": b"" if extra is None else extra[p].tobytes(), "rows": asking.tobytes(), "per": per.astype(np.uint32).tobytes()}
         yield {"kind": kind, "bucket": bucket + shift} | question
 
 
@@ -267,7 +268,7 @@ def _asked(words: list[tuple], pairs: list[tuple], buckets: int) -> pa.RecordBat
     out = list(_questions(1, 0, keys, keys, added, row, buckets))
     by, pair, after, row = (np.concatenate(x) for x in zip(*pairs))
     for own, shift in ((after, 0), (~after, buckets)):
-        out += _questions(2, shift, by[own], pair[own], after[own], row[own], buckets)
+        out += _questions(2, shift, by[own], pair[own], None, row[own], buckets)
     return pa.RecordBatch.from_pylist(out, schema=_PART_SCHEMA)
 
 
@@ -317,16 +318,21 @@ def _score(model: Broadcast, buckets: int, least: float):
 
 
 def _look_up_pairs(model: Broadcast, buckets: int):
-    """Sums for each document over the pairs of a bucket, and questions about their rare second words."""
+    """Sums for each document over the pairs of a bucket, and questions about their rare second words.
+
+    Sums and questions about words that are there already are passed on.
+    """
 
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         words, counts, left, _, mass = model.value
+        about_pairs = pc.equal(asked.column("kind"), 2)
+        passed, asked = asked.filter(pc.invert(about_pairs)).cast(_PART_SCHEMA), asked.filter(about_pairs)
         pair = _array(asked, "keys", np.uint64).reshape(-1, 2)
         if not len(pair):
-            return _PART_SCHEMA.empty_table()
+            return passed
         rows = np.repeat(_array(asked, "rows", np.int64), _array(asked, "per", np.uint32))
         keys = _pair(pair[:, 0], pair[:, 1])
-        if _array(asked, "extra", bool)[0]:
+        if asked.column("bucket")[0].as_py() < buckets:
             total, (before, known) = counts, _places(words, pair[:, 0])
             keys = _placed(keys, before)
         else:
@@ -342,7 +348,7 @@ def _look_up_pairs(model: Broadcast, buckets: int):
         docs["row"], docs["score"] = own, np.bincount(each, score, len(own))
         rare = ~often
         out = [*_sums(docs, buckets), *_questions(1, 0, pair[rare, 1], pair[rare, 1], added[rare], rows[rare], buckets)]
-        return pa.Table.from_pylist(out, schema=_PART_SCHEMA)
+        return pa.concat_tables([passed, pa.Table.from_pylist(out, schema=_PART_SCHEMA)])
 
     return run
 
@@ -418,10 +424,10 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     left, mass = np.clip(1 - held / np.maximum(counts, 1), 0, 1), tokens + 0.5 * (distinct + 1)
     model = spark.sparkContext.broadcast((often, counts, left, PairFilter(segments, buckets, _lowest(least)), mass))
 
-    parts = space.keep(texts.mapInArrow(_score(model, buckets, least), _PARTS), "parts")
-    asked = parts.where("kind = 2").select("bucket", "keys", "extra", "rows", "per").groupBy("bucket")
+    # Questions about pairs are the bulk of it all, so they are answered before anything is stored.
     tails = pairs.select("bucket", "tail", "first", "held", "total").groupBy("bucket")
-    parts = parts.where("kind < 2").unionByName(space.keep(asked.cogroup(tails).applyInArrow(_look_up_pairs(model, buckets), _PARTS), "pair-parts"))
+    parts = texts.mapInArrow(_score(model, buckets, least), _PARTS).groupBy("bucket").cogroup(tails)
+    parts = space.keep(parts.applyInArrow(_look_up_pairs(model, buckets), _PARTS), "parts")
     asked = parts.where("kind = 1").select("bucket", "keys", "extra", "rows", "per").groupBy("bucket")
     rare = asked.cogroup(words.select("bucket", "keys", "counts").groupBy("bucket")).applyInArrow(_look_up(buckets, mass), "bucket int, sums binary")
     sums = parts.where("kind = 0").select("bucket", "sums").unionByName(rare)
