@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowcast.model import lstm, scoring
 from flowcast.operators import live, topology
 from flowcast.plans import network, workload
+from flowcast.schemas import TABLES
 from flowcast.sources.tables import read_table
 from flowcast.streaming.live import _with_silence
 
@@ -82,3 +83,20 @@ def test_forecasts_ahead_feed_on_themselves(spark):
 
 def test_silent_bins_close_too():
     assert list(_with_silence([(-5.0, 7, 5.0), (5.0, 8, 10.0)], 5.0)) == [(-5.0, 7, 0.0), (0.0, 0, 5.0), (5.0, 8, 10.0)]
+
+
+def test_expected_link_load_of_scenarios(spark, scratch):
+    """Two switches side by side share what goes between a host and the only server; a rejected scenario has no rows."""
+    ends = [("h1", "s1"), ("h1", "s2"), ("s2", "h2"), ("h2", "s1"), ("s1", "s2")]
+    rows = {
+        "topo_nodes": [("t", "h1", {}), ("t", "h2", {"type": "server"}), ("t", "s1", {}), ("t", "s2", {})],
+        "topo_links": [("t", u, v, {}) for u, v in ends],
+        "load_profiles": [("p", 0.0, 1.0), ("p", 60.0, 1.0)],
+        "scenarios": [(name, "p", "t", 60.0, total, 0.0, 1.0) for name, total in [("one", 100), ("two", 200), ("none", 0)]],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    found = {tuple(r)[:3]: round(r.requests, 9) for r in workload.scenario_link_load(spark, scratch).collect()}
+    # Half of the local requests come from the server itself and cross no link.
+    loads = {("h1", "s1"): 17.5, ("h1", "s2"): 17.5, ("h2", "s2"): 17.5, ("h2", "s1"): 17.5, ("s1", "s2"): 0.0}
+    assert found == {(name, *link): k * load for name, k in [("one", 1), ("two", 2)] for link, load in loads.items()}
