@@ -59,8 +59,12 @@ def random_walk_knots(specs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def _segments(knots: DataFrame) -> DataFrame:
-    """Each knot with its neighbours in knot order: the segment (x1, x2] and y0..y3."""
+    """Each knot with its neighbours in knot order: the segment (x1, x2] and y0..y3.
+
+    ``x_before`` and ``x_after`` are its neighbours by ``x``, which may differ if a curve turns back.
+    """
     w = Window.partitionBy("profile_id").orderBy("knot_index")
+    by_x = Window.partitionBy("profile_id").orderBy("x", "knot_index")
     return knots.select(
         "profile_id",
         "knot_index",
@@ -75,6 +79,8 @@ def _segments(knots: DataFrame) -> DataFrame:
         F.first("x").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("x_first"),
         F.last("y").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("y_last"),
         F.last("x").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("x_last"),
+        F.lag("x").over(by_x).alias("x_before"),
+        F.lead("x").over(by_x).alias("x_after"),
     )
 
 
@@ -89,46 +95,36 @@ def resample_spline(knots: DataFrame, interval: float | DataFrame = 1.0) -> Data
     """Sample each curve at ``0, I, 2I, ...`` up to and including its last knot's ``x``.
 
     ``interval`` is one number for all curves or a ``(profile_id, interval)``
-    table. Each grid time finds its segment by an as-of step (the last knot
-    with ``x < t``) over the union of knots and grid, partitioned by curve, then
-    an equi-join on the knot index; no knot-by-time pairs are formed.
+    table. Each knot gives the grid times after it, up to the next knot, and the
+    first one also those before it. So the grid, which is much larger than the
+    knots, is never shuffled, joined or broadcast.
     """
-    knots = knots.dropDuplicates(["profile_id", "knot_index"])
-    seg = _segments(knots)
-    per_curve = seg.groupBy("profile_id").agg(
-        F.first("n_knots").alias("n_knots"),
-        F.first("x_last").alias("d"),
-        F.first("x_first").alias("x_first"),
-        F.first("y_first").alias("y_first"),
-        F.first("y_last").alias("y_last"),
-    )
+    knots = knots.where(F.col("profile_id").isNotNull()).dropDuplicates(["profile_id", "knot_index"])
+    seg = _segments(knots).withColumn("d", F.col("x_last"))
     if isinstance(interval, DataFrame):
-        per_curve = per_curve.join(interval.select("profile_id", F.col("interval").cast("double")), "profile_id")
+        seg = seg.join(interval.select("profile_id", F.col("interval").cast("double")), "profile_id")
     else:
-        per_curve = per_curve.withColumn("interval", F.lit(float(interval)))
+        seg = seg.withColumn("interval", F.lit(float(interval)))
     # A quotient a rounding error short of a whole number still reaches the last grid point.
     steps = F.when(
         (F.col("n_knots") >= 2) & (F.col("d") >= 0) & (F.col("interval") > 0),
         F.floor(F.col("d") / F.col("interval") + 1e-9),
     ).otherwise(F.lit(0))
-    grid = per_curve.select(
-        "profile_id", "n_knots", "x_first", "y_first", "y_last", "d", "interval",
-        F.explode(F.sequence(F.lit(0).cast("long"), steps.cast("long"))).alias("i"),
-    ).withColumn("t", F.col("i") * F.col("interval"))
-    # As-of: union grid rows and knot rows; at equal position knots sort after grid rows,
-    # so the last knot seen has x strictly below t.
-    marks = grid.select("profile_id", F.col("t").alias("pos"), F.lit(1).alias("kind"), "i", F.lit(None).cast("int").alias("k"))
-    marks = marks.unionByName(
-        knots.select("profile_id", F.col("x").alias("pos"), F.lit(2).alias("kind"), F.lit(None).cast("long").alias("i"), F.col("knot_index").alias("k"))
-    )
-    w = Window.partitionBy("profile_id").orderBy("pos", "kind", "k").rowsBetween(Window.unboundedPreceding, 0)
-    located = marks.withColumn("k1", F.last("k", ignorenulls=True).over(w)).filter(F.col("kind") == 1).select(
-        "profile_id", "i", "k1"
-    )
-    joined = grid.join(located, ["profile_id", "i"]).join(
-        seg.select("profile_id", F.col("knot_index").alias("k1"), "x1", "x2", "y0", "y1", "y2", "y3"),
-        ["profile_id", "k1"],
-        "left",
+    seg = seg.withColumn("steps", steps.cast("long"))
+
+    def near(x: str, extra: int) -> Column:
+        return F.when(F.col("steps") > 0, F.floor(F.col(x) / F.col("interval")) + extra).cast("long")
+
+    # One more step at either side, as quotients are rounded; the exact comparison follows.
+    first = F.when(F.col("x_before").isNull(), F.lit(0)).otherwise(F.greatest(near("x1", -1), F.lit(0)))
+    last = F.least(near("x_after", 1), F.col("steps"))
+    joined = (
+        seg.withColumn("first", first.cast("long"))
+        .withColumn("last", last)
+        .where("first <= last")
+        .select("*", F.explode(F.sequence("first", "last")).alias("i"))
+        .withColumn("t", F.col("i") * F.col("interval"))
+        .where("(x_before is null or x1 < t) and (x_after is null or t <= x_after)")
     )
     t = F.col("t")
     u = (t - F.col("x1")) / (F.col("x2") - F.col("x1"))

@@ -90,6 +90,20 @@ def test_grid_reaches_its_end(spark):
     assert grid.count() == 7 and abs(grid.agg(F.max("t")).first()[0] - 0.6) < 1e-9
 
 
+def _curves(spark):
+    """Made-up curves: one with uneven knots, one that turns back, one with a single knot."""
+    rows = [("p", k, x, y) for k, (x, y) in enumerate([(0.5, 1.0), (2.0, 3.0), (2.0, 5.0), (6.4, 2.0)])]
+    rows += [("back", 0, 0.0, 1.0), ("back", 1, 3.0, 2.0), ("back", 2, 2.0, 4.0), ("one", 0, 9.0, 7.0)]
+    return spark.createDataFrame(rows, "profile_id string, knot_index int, x double, y double")
+
+
+def test_sampled_curves_are_not_joined(spark, capsys):
+    sampled = profiles.resample_spline(_curves(spark), 1.0)
+    sampled.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted((r.profile_id, r.t) for r in sampled.collect()) == [*(("back", t) for t in range(3)), ("one", 0), *(("p", t) for t in range(7))]
+
+
 def test_each_module_imports_alone():
     names = [m.name for m in pkgutil.walk_packages(flowcast.__path__, "flowcast.") if not m.name.startswith("flowcast.llm")]
     importlib.import_module(names[0])
