@@ -104,6 +104,14 @@ def test_sampled_curves_are_not_joined(spark, capsys):
     assert sorted((r.profile_id, r.t) for r in sampled.collect()) == [*(("back", t) for t in range(3)), ("one", 0), *(("p", t) for t in range(7))]
 
 
+def test_shares_of_curves_need_no_join(spark, capsys):
+    shares = profiles.normalize_profile(profiles.resample_spline(_curves(spark), 1.0))
+    shares.explain()
+    assert "Join" not in capsys.readouterr().out
+    totals = {r[0]: r[1] for r in shares.groupBy("profile_id").agg(F.sum("weight")).collect()}
+    assert totals == {"p": pytest.approx(1), "back": pytest.approx(1), "one": 0}
+
+
 def test_each_module_imports_alone():
     names = [m.name for m in pkgutil.walk_packages(flowcast.__path__, "flowcast.") if not m.name.startswith("flowcast.llm")]
     importlib.import_module(names[0])
