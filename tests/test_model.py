@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,17 @@ def test_predict_udf_equals_numpy(spark):
     assert got == pytest.approx(lstm.predict(p, x).tolist(), rel=1e-12)
 
 
+def test_forecast_memory_does_not_grow_with_the_samples():
+    p, peaks = lstm.Params.init(seed=5), []
+    for n in (1_000, 20_000):
+        x = np.zeros((n, 30))
+        tracemalloc.start()
+        lstm.predict(p, x)
+        peaks.append(tracemalloc.get_traced_memory()[1] - 8 * n)
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0]
+
+
 def test_plateau_halves_on_the_sixth_bad_epoch():
     plateau = training.Plateau(1e-3)
     rates = [plateau.step(loss) for loss in [1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.5]]
