@@ -75,6 +75,15 @@ def test_one_shard_equals_a_local_loop(spark):
     assert history.count() == 2
 
 
+def test_single_precision_gradients_are_close():
+    rng = np.random.default_rng(4)
+    p, x, y = lstm.Params.init(seed=3), rng.random((16, 30)), rng.random(16)
+    space = lstm.Workspace.fitting(p, x, dtype=np.float32)
+    exact = lstm.flat_grads(lstm.loss_and_grads(p, x, y)[1])
+    for _ in range(2):  # the second time in arrays that have been used
+        assert lstm.flat_grads(lstm.loss_and_grads(p, x, y, workspace=space)[1]) == pytest.approx(exact, rel=1e-3, abs=1e-5)
+
+
 @pytest.mark.parametrize("shards", [1, 3])
 def test_loss_falls_on_a_sine_wave(spark, shards):
     windows = _sine_windows(spark)
