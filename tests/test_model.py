@@ -75,6 +75,12 @@ def test_one_shard_equals_a_local_loop(spark):
     assert history.count() == 2
 
 
+def test_each_shard_has_a_partition_of_its_own(spark):
+    dealt = training.deal_shards(_sine_windows(spark, n=400), training.TrainConfig(shards=4))
+    found = dealt.select(F.spark_partition_id().alias("part"), "shard").distinct().collect()
+    assert sorted((r.part, r.shard) for r in found) == [(k, k) for k in range(4)]
+
+
 def test_single_precision_gradients_are_close():
     rng = np.random.default_rng(4)
     p, x, y = lstm.Params.init(seed=3), rng.random((16, 30)), rng.random(16)
