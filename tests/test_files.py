@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flowcast.operators import series
 from flowcast.plans import forecasting, streams
 from flowcast.schemas import CAPTURE_COLUMNS, PACKET_LOG
 from flowcast.sources import captures
@@ -115,3 +116,11 @@ def test_target_documents(spark, scratch):
     write("files", '{"ftp_files": [')
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ|Malformed"):
         read_targets(spark, scratch).collect()
+
+
+def test_capture_files_are_parsed_once_for_a_dataset(spark, scratch, monkeypatch):
+    write_csv(f"{scratch}/a.csv", CAPTURE_COLUMNS, range(1, 200, 2))
+    binned, prepare = [], series.prepare_dataset
+    monkeypatch.setattr(series, "prepare_dataset", lambda rows, *given: binned.extend(rows.inputFiles()) or prepare(rows, *given))
+    assert forecasting.dataset_from_captures(spark, scratch, window_size=3).count() > 0
+    assert binned and not [file for file in binned if file.endswith(".csv")]
