@@ -8,7 +8,8 @@
 3. Pairs that begin with a frequent word and make up at least one in 2**24 tokens, of which
    there can be no more than 2**24, have segments of their own that are sent to every worker.
    Tokens whose pair isn't among them are sent to the bucket of their pair instead, or to
-   that of the first word if it is rare, where its count is known as well.
+   that of the first word if it is rare, where its count is known as well. Two frequent words
+   are sent as their places among the frequent words, which takes a third of the space of their hashes.
 4. A pair's probability is its discounted share of the first word's count, plus what that
    word's pairs leave over times the second word's own probability. This is mixed with the
    second word's own probability.
@@ -71,6 +72,21 @@ def _placed(pairs: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (pairs & ~np.uint64((1 << 20) - 1)) | at.astype(np.uint64)
 
 
+def _packed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of frequent words as the places of both, which take 20 bits each: five bytes a pair."""
+    places = first.astype("<u8") | second.astype("<u8") << np.uint64(20)
+    return places.view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def _unpacked(packed: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The words of packed pairs."""
+    places = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    places[:, :5] = packed.reshape(-1, 5)
+    places = places.view("<u8")[:, 0]
+    first, second = places & np.uint64((1 << 20) - 1), places >> np.uint64(20)
+    return np.stack([words[first.astype(np.int64)], words[second.astype(np.int64)]], axis=1)
+
+
 def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket of ``keys`` that isn't empty, and where its keys stand."""
     bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
@@ -266,9 +282,10 @@ def _asked(words: list[tuple], pairs: list[tuple], buckets: int) -> pa.RecordBat
     """Questions about rare words, and about pairs that aren't broadcast."""
     keys, added, row = (np.concatenate(x) for x in zip(*words))
     out = list(_questions(1, 0, keys, keys, added, row, buckets))
-    by, pair, after, row = (np.concatenate(x) for x in zip(*pairs))
-    for own, shift in ((after, 0), (~after, buckets)):
+    by, pair, packed, after, both, row = (np.concatenate(x) for x in zip(*pairs))
+    for own, shift in ((after & ~both, 0), (~after, buckets)):
         out += _questions(2, shift, by[own], pair[own], None, row[own], buckets)
+    out += _questions(3, 0, by[both], packed[both], None, row[both], buckets)
     return pa.RecordBatch.from_pylist(out, schema=_PART_SCHEMA)
 
 
@@ -306,7 +323,7 @@ def _score(model: Broadcast, buckets: int, least: float):
                 asks.append((tokens[rare], added[rare], row[rare]))
                 pair = np.stack([tokens[far - 1], tokens[far]], axis=1)
                 by = np.where(after[far], _placed(_pair(pair[:, 0], pair[:, 1]), before[far]), pair[:, 0])
-                pair_asks.append((by, pair, after[far], row[far]))
+                pair_asks.append((by, pair, _packed(before[far], at[far]), after[far], after[far] & often[far], row[far]))
                 if sum(len(x[0]) for x in (*asks, *pair_asks)) >= QUESTIONS:
                     yield _asked(asks, pair_asks, buckets)
                     asks, pair_asks = [], []
@@ -325,9 +342,9 @@ def _look_up_pairs(model: Broadcast, buckets: int):
 
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         words, counts, left, _, mass = model.value
-        about_pairs = pc.equal(asked.column("kind"), 2)
-        passed, asked = asked.filter(pc.invert(about_pairs)).cast(_PART_SCHEMA), asked.filter(about_pairs)
-        pair = _array(asked, "keys", np.uint64).reshape(-1, 2)
+        passed, whole, packed = (asked.filter(kind(asked.column("kind"), k)) for kind, k in ((pc.less, 2), (pc.equal, 2), (pc.equal, 3)))
+        passed, asked = passed.cast(_PART_SCHEMA), pa.concat_tables([whole, packed])
+        pair = np.concatenate([_array(whole, "keys", np.uint64).reshape(-1, 2), _unpacked(_array(packed, "keys", np.uint8), words)])
         if not len(pair):
             return passed
         rows = np.repeat(_array(asked, "rows", np.int64), _array(asked, "per", np.uint32))

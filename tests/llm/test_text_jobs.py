@@ -9,7 +9,10 @@ import random
 import re
 import time
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +252,20 @@ def test_language_model_keeps_all_pairs_at_any_size(monkeypatch, docs, rows, fre
     assert len(near) == len(rows) and sorted(near)[len(rows) // 2] < 1e-9 and max(near) < 0.05
 
 
+def test_questions_about_frequent_words_are_short():
+    texts = pa.array(["one two two one", "two one"])
+    words, counts = np.unique(np.concatenate([tokens for _, tokens, _ in language_model._tokens(texts)]), return_counts=True)
+    no_pairs = language_model.PairFilter({}, 1)
+    model = SimpleNamespace(value=(words, counts, np.ones(len(words)), no_pairs, counts.sum()))
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([1, 2]), pa.array([True, True]), texts], ["id", "row", "learn", "text"])
+    parts = pa.Table.from_batches(language_model._score(model, 1, 2)([batch])).to_pylist()
+    asked = b"".join(part["keys"] for part in parts if part["kind"] >= 2)
+    assert len(asked) == 5 * 6
+    pairs = language_model._unpacked(np.frombuffer(asked, np.uint8), words)
+    expected = [pair for _, tokens, starts in language_model._tokens(texts) for a, b in zip(starts, starts[1:]) for pair in zip(tokens[a:b], tokens[a + 1 : b])]
+    assert sorted(map(tuple, pairs.tolist())) == sorted((int(a), int(b)) for a, b in expected)
+
+
 def test_language_model_scores_repeated_rows_alike(spark):
     docs = spark.createDataFrame([(1, "a b c a b"), (2, "x y a"), (2, "x y a")], "doc_id long, text string")
     once, twice = (score_texts(d, F.col("doc_id") == 1).where("doc_id = 2").collect() for d in (docs.distinct(), docs))
