@@ -60,6 +60,28 @@ def test_plateau_halves_on_the_sixth_bad_epoch():
     assert rates == [1e-3] * 6 + [5e-4, 5e-4]
 
 
+def test_epochs_at_one_rate_are_validated_together(spark, monkeypatch):
+    windows = _sine_windows(spark, n=70)
+    # Only a loss that halves counts as progress, so the rate falls while training goes on.
+    cfg = training.TrainConfig(epochs=7, batch_size=16, lr=1e-2, shards=1, hidden=4, patience=1, threshold=0.5)
+    passes, validate = [], training.mean_squared_errors
+    monkeypatch.setattr(training, "mean_squared_errors", lambda val, models: passes.append(len(models)) or validate(val, models))
+    params, history = training.fit_forecaster(spark, windows, windows, cfg)
+
+    rows = windows.orderBy("run_id", "bin_index").collect()
+    x, y = np.stack([r["x"] for r in rows]), np.array([r["y"] for r in rows])
+    p, opt = lstm.Params.init(cfg.seed, cfg.hidden), lstm.Adam.zeros(lstm.size(cfg.hidden))
+    plateau, expected = training.Plateau(cfg.lr, cfg.factor, cfg.patience, cfg.threshold), []
+    for epoch in range(1, cfg.epochs + 1):
+        rng = np.random.default_rng([cfg.seed, epoch, 0])
+        p, total = lstm.train_epoch(p, opt, x, y, plateau.lr, cfg.batch_size, rng, cfg.dropout)
+        val_loss = float(np.mean((lstm.predict(p, x) - y) ** 2))
+        expected.append((epoch, total / len(y), val_loss, plateau.step(val_loss)))
+    assert np.array(history.orderBy("epoch").collect()) == pytest.approx(np.array(expected), rel=1e-6)
+    assert params.flat() == pytest.approx(p.flat(), rel=1e-6, abs=1e-9)
+    assert expected[-1][-1] < cfg.lr and sum(passes) == cfg.epochs > len(passes)
+
+
 def test_one_shard_equals_a_local_loop(spark):
     windows = _sine_windows(spark, n=70)
     cfg = training.TrainConfig(epochs=2, batch_size=16, shards=1, hidden=4, seed=7)
